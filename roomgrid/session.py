@@ -57,3 +57,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if shared_checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     return df
+
+
+def output_dir(spark: SparkSession, name: str, explicit: str | None = None) -> str:
+    """Folder for a job's written table.
+
+    An explicit path wins; otherwise the session setting ``roomgrid.output.dir``,
+    else a folder under the shared checkpoint folder.
+    """
+    if explicit:
+        return explicit
+    base = spark.conf.get("roomgrid.output.dir", None) or shared_checkpoint_dir(spark)
+    if not base:
+        raise ValueError("no output folder: pass one or set roomgrid.output.dir or spark.checkpoint.dir")
+    return f"{base.rstrip('/')}/roomgrid-output/{name}"
