@@ -17,3 +17,12 @@ streaming   incremental versions of the bucket aggregations with exactly-once ou
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions shipped to executors (the similarity UDF and the imputation
+# solver) are serialised by value, so workers need no installed copy of this
+# package; on a cluster it may still be shipped with --py-files as usual.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

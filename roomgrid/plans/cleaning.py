@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from roomgrid.operators import coverage, resample
 from roomgrid.operators.impute import fill_mean, fill_mode, impute_chained
-from roomgrid.plans.common import room_readings
+from roomgrid.plans.common import mapped_sql, room_readings
 from roomgrid.sources.tables import rooms, scan_readings
 
 KEYS = ["room"]
@@ -178,7 +178,7 @@ def impute_mode(spark: SparkSession, root: str) -> DataFrame:
 
 def _mean_filled_sql(table: str, bridge_table: str, key: str, measure: str, out: str,
                      crop_and_trim: bool = True) -> str:
-    from roomgrid.plans.common import mapped_sql
+
     steps = f"""WITH {mapped_sql(table, bridge_table, key, (measure,))},
     fu AS (SELECT room, ts, avg({measure}) AS v FROM mr GROUP BY room, ts),"""
     if crop_and_trim:
@@ -210,7 +210,7 @@ OCCUPANCY_MEAN_FILL_SQL = _mean_filled_sql("personentellers", "lokalen_personent
 
 
 def _grid_window_sql() -> str:
-    from roomgrid.plans.common import mapped_sql
+
     return f"""WITH {mapped_sql('personentellers', 'lokalen_personentellers', 'personenteller_id', ('aantal_personen',))},
     fu AS (SELECT room, ts FROM mr GROUP BY room, ts),
     w AS (SELECT max(f) AS s, min(l) AS e FROM (SELECT room, min(ts) AS f, max(ts) AS l FROM mr GROUP BY room)),
@@ -223,3 +223,7 @@ def _grid_window_sql() -> str:
 
 
 OCCUPANCY_GRID_WINDOW_SQL = _grid_window_sql()
+
+OCCUPANCY_BUCKET_MEANS_SQL = f"""WITH {mapped_sql('personentellers', 'lokalen_personentellers', 'personenteller_id', ('aantal_personen',))},
+    fu AS (SELECT room, ts, avg(aantal_personen) AS v FROM mr GROUP BY room, ts)
+    SELECT room, time_bucket(INTERVAL '10 minutes', ts) AS ts, avg(v) AS aantal_personen FROM fu GROUP BY 1, 2"""
