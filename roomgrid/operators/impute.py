@@ -165,6 +165,15 @@ def _solver(keys: Sequence[str], k: int, max_rounds: int):
         out["_pat"] = patterns
         out["_A"] = [[ra[r][p].ravel().tolist() for r in range(len(ra))] for p in range(len(pdf))]
         out["_C"] = [[rc[r][p].tolist() for r in range(len(rc))] for p in range(len(pdf))]
+        rounds = len(ra) - 1
+        deltas = []
+        for p in range(len(pdf)):
+            flat = np.zeros(max_rounds * k * (k + 1))
+            for r in range(1, rounds + 1):
+                block = np.concatenate([rc[r][p][:, None] - rc[r - 1][p][:, None], ra[r][p] - ra[r - 1][p]], axis=1)
+                flat[(r - 1) * k * (k + 1):r * k * (k + 1)] = block.ravel()
+            deltas.append(flat.tolist())
+        out["_D"] = deltas
         out["_valid"] = [valid.tolist()] * len(pdf)
         out["_rounds"] = [len(ra) - 1] * len(pdf)
         out["_tol"] = [maxabs] * len(pdf)
@@ -184,6 +193,9 @@ def impute_chained(df: DataFrame, keys: Sequence[str], cols: Sequence[str], max_
     """
     k = len(cols)
     keys = list(keys)
+    if k == 1:
+        # With one column the chained equations stop after the initial mean fill.
+        return fill_mean(df, keys, cols, flag)
     src = cut_lineage(df) if materialize else df
     pat = sum((F.when(F.col(c).isNull(), F.lit(1 << j)).otherwise(F.lit(0)) for j, c in enumerate(cols)),
               F.lit(0)).cast("long")
@@ -203,6 +215,7 @@ def impute_chained(df: DataFrame, keys: Sequence[str], cols: Sequence[str], max_
         T.StructField("_pat", T.LongType()),
         T.StructField("_A", T.ArrayType(T.ArrayType(T.DoubleType()))),
         T.StructField("_C", T.ArrayType(T.ArrayType(T.DoubleType()))),
+        T.StructField("_D", T.ArrayType(T.DoubleType())),
         T.StructField("_valid", T.ArrayType(T.BooleanType())),
         T.StructField("_rounds", T.IntegerType()),
         T.StructField("_tol", T.DoubleType()),
@@ -213,18 +226,27 @@ def impute_chained(df: DataFrame, keys: Sequence[str], cols: Sequence[str], max_
     maps = cut_lineage(maps) if materialize else maps
 
     # Stopping rule: largest row sum of absolute changes per round, first round below tol.
-    xarr = F.array(*xs)
-    change = F.expr(
-        f"transform(sequence(1, {max_rounds}), r -> IF(r > _rounds, 0D, "
-        f"aggregate(sequence(0, {k - 1}), 0D, (acc, j) -> acc + abs("
-        f"element_at(element_at(_C, r + 1), j + 1) - element_at(element_at(_C, r), j + 1) + "
-        f"aggregate(sequence(0, {k - 1}), 0D, (s, i) -> s + "
-        f"(element_at(element_at(_A, r + 1), j * {k} + i + 1) - element_at(element_at(_A, r), j * {k} + i + 1))"
-        f" * element_at(_x, i + 1))))))")
-    joined = rows.withColumn("_x", xarr).join(F.broadcast(maps), [*keys, "_pat"], "inner")
-    per_round = joined.groupBy(*keys).agg(
-        F.first("_rounds").alias("_rounds"), F.first("_tol").alias("_tolabs"),
-        *[F.max(F.element_at(change, r)).alias(f"_d{r}") for r in range(1, max_rounds + 1)])
+    # Only rows with a gap can change; each round's change is an explicit (codegen'd)
+    # sum over columns of |d + D x| with the per-round difference coefficients.
+    gaps = rows.where(F.col("_pat") > 0).join(F.broadcast(maps.select(*keys, "_pat", "_D")), [*keys, "_pat"], "inner")
+    width = k * (k + 1)
+    changes = []
+    for r in range(max_rounds):
+        total = None
+        for j in range(k):
+            base = r * width + j * (k + 1) + 1
+            term = F.element_at("_D", base)
+            for i in range(k):
+                term = term + F.element_at("_D", base + 1 + i) * xs[i]
+            total = F.abs(term) if total is None else total + F.abs(term)
+        changes.append(total.alias(f"_c{r + 1}"))
+    per_row = gaps.select(*keys, *changes)
+    rounds_info = maps.groupBy(*keys).agg(F.first("_rounds").alias("_rounds"), F.first("_tol").alias("_tolabs")) \
+        if keys else maps.agg(F.first("_rounds").alias("_rounds"), F.first("_tol").alias("_tolabs"))
+    maxima = per_row.groupBy(*keys).agg(*[F.max(f"_c{r}").alias(f"_d{r}") for r in range(1, max_rounds + 1)])
+    per_round = (rounds_info.join(maxima, keys, "left") if keys else rounds_info.crossJoin(maxima))
+    for r in range(1, max_rounds + 1):
+        per_round = per_round.withColumn(f"_d{r}", F.coalesce(F.col(f"_d{r}"), F.lit(0.0)))
     stop = F.lit(None).cast("int")
     for r in range(max_rounds, 0, -1):
         stop = F.when((F.lit(r) <= F.col("_rounds")) & (F.col(f"_d{r}") < F.col("_tolabs") * tol), F.lit(r)).otherwise(stop)
@@ -233,9 +255,11 @@ def impute_chained(df: DataFrame, keys: Sequence[str], cols: Sequence[str], max_
     final_maps = final_maps.select(*keys, "_pat", "_valid",
                                    F.element_at("_A", F.col("_stop") + 1).alias("_a"),
                                    F.element_at("_C", F.col("_stop") + 1).alias("_c"))
-    out = rows.join(F.broadcast(final_maps), [*keys, "_pat"], "left")
+    complete = rows.where(F.col("_pat") == 0)
+    out = rows.where(F.col("_pat") > 0).join(F.broadcast(final_maps), [*keys, "_pat"], "left")
     if flag:
         out = out.withColumn(flag, F.col("_pat") > 0)
+        complete = complete.withColumn(flag, F.lit(False))
     for j, c in enumerate(cols):
         est = F.element_at("_c", j + 1)
         for i in range(k):
@@ -244,4 +268,5 @@ def impute_chained(df: DataFrame, keys: Sequence[str], cols: Sequence[str], max_
         out = out.withColumn(f"_v{j}", F.when(F.col(c).isNull(), filled).otherwise(F.col(c)))
     for j, c in enumerate(cols):
         out = out.withColumn(c, F.col(f"_v{j}")).drop(f"_v{j}")
-    return out.drop("_pat", "_valid", "_a", "_c")
+    out = out.drop("_valid", "_a", "_c")
+    return out.unionByName(complete).drop("_pat")
