@@ -14,7 +14,7 @@ from roomgrid.operators.split import label_periods
 from roomgrid.plans.cleaning import clean_source, clean_weather_series
 from roomgrid.plans.common import device_rooms, room_readings, window_rooms
 from roomgrid.session import output_dir
-from roomgrid.sources.sink import write_partitioned
+from roomgrid.sources.sink import read_partitioned, write_partitioned
 from roomgrid.sources.tables import SOURCES, read_table, rooms, scan_readings
 
 KEYS = ["room"]
@@ -99,8 +99,9 @@ def feature_table(spark: SparkSession, root: str) -> DataFrame:
 def feature_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write each room's aligned feature table over its whole history, partitioned by room."""
     path = output_dir(spark, "feature_history", target)
-    write_partitioned(_aligned(spark, root, "default"), path, ["room"], order=["ts"])
-    return spark.read.parquet(path).select("room", "ts", *FEATURE_COLUMNS)
+    table = _aligned(spark, root, "default")
+    write_partitioned(table, path, ["room"], order=["ts"])
+    return read_partitioned(spark, path, table.schema).select("room", "ts", *FEATURE_COLUMNS)
 
 
 def impute_after_alignment(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from roomgrid.operators.split import label_periods
 from roomgrid.plans.cleaning import clean_occupancy
 from roomgrid.plans.common import mapped_sql, room_readings
 from roomgrid.session import output_dir
-from roomgrid.sources.sink import write_partitioned
+from roomgrid.sources.sink import read_partitioned, write_partitioned
 
 KEYS = ["room"]
 
@@ -34,7 +34,7 @@ def export_occupancy_splits(spark: SparkSession, root: str, target: str | None =
     path = output_dir(spark, "occupancy_splits", target)
     split = label_periods(clean_occupancy(spark, root))
     write_partitioned(split, path, ["split", "room"], order=["ts"])
-    back = spark.read.parquet(path)
+    back = read_partitioned(spark, path, split.schema)
     return back.select("room", "split", "ts", "personentellers_aantal_personen", "imputed")
 
 

@@ -17,3 +17,12 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
     (df.repartition(*partition_by)
        .sortWithinPartitions(*partition_by, *order)
        .write.mode("overwrite").partitionBy(*partition_by).parquet(path))
+
+
+def read_partitioned(spark, path: str, schema) -> DataFrame:
+    """Read a table written by :func:`write_partitioned` with its known schema.
+
+    An empty result leaves no data files, so the schema cannot be inferred;
+    passing it keeps the read valid and the columns stable.
+    """
+    return spark.read.schema(schema).parquet(path)
