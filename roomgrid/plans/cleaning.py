@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from roomgrid.operators import coverage, resample
 from roomgrid.operators.impute import fill_mean, fill_mode, impute_chained
 from roomgrid.plans.common import mapped_sql, room_readings
+from roomgrid.session import cut_lineage
 from roomgrid.sources.tables import rooms, scan_readings
 
 KEYS = ["room"]
@@ -60,7 +61,9 @@ def trimmed_rows(readings: DataFrame, reducers: dict[str, str], keys: Sequence[s
     Carries the ``bucket`` column; partitioned on (room, bucket).
     """
     b = resample.colocate(resample.with_bucket(readings), keys)
-    fused = resample.fuse(b, keys, reducers, carry=("bucket",))
+    # The fused rows feed the window, the crop and the anchors: cut the lineage
+    # once after the single shuffle so those passes read the compact result.
+    fused = cut_lineage(resample.fuse(b, keys, reducers, carry=("bucket",)))
     window = coverage.common_window(coverage.series_extent(fused, keys))
     return coverage.aligned_start(coverage.crop(fused, window), keys)
 
