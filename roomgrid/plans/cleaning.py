@@ -144,7 +144,7 @@ def clean_ventilation(spark: SparkSession, root: str) -> DataFrame:
     """Gap-free 10-minute fan speeds per room with a unit; rooms without one get a single
     row with ``has_unit`` false and NULL time and values."""
     cleaned = clean_source(spark, root, "ventilatie").withColumn("has_unit", F.lit(True))
-    with_unit = cleaned.select("room").distinct()
+    with_unit = room_readings(spark, root, "ventilatie", ()).select("room").distinct()
     absent = (rooms(spark, root).join(with_unit, "room", "left_anti")
               .select("room", F.lit(None).cast("timestamp_ntz").alias("ts"),
                       F.lit(None).cast("double").alias("ventilatie_aanvoersnelheid"),

@@ -114,3 +114,67 @@ def impute_after_alignment(spark: SparkSession, root: str) -> DataFrame:
     return impute_chained(aligned, KEYS, list(FEATURE_COLUMNS)).select("room", "ts", *FEATURE_COLUMNS, "imputed")
 
 
+
+
+# SQL cross-checks; like the window statements they read a ``window_map(label, room)`` view.
+def _source_buckets_sql(name: str, table: str, bridge_table: str | None, key: str | None, measure: str,
+                        reducer: str, time: str = "tijdstip") -> str:
+    clean = f"CASE WHEN isnan({measure}::DOUBLE) THEN NULL ELSE {measure}::DOUBLE END"
+    if table == "ramen":
+        rows = (f"SELECT DISTINCT r.id, m.room, r.tijdstip AS ts, {clean} AS v FROM ramen r "
+                f"JOIN window_map m ON lower(r.raam_id) = m.label")
+    elif bridge_table is None:
+        rows = f'SELECT DISTINCT id, NULL AS room, "{time}" AS ts, {clean} AS v FROM {table}'
+    else:
+        from roomgrid.plans.common import room_map_sql
+        rows = (f"SELECT DISTINCT r.id, m.room, r.{time} AS ts, {clean.replace(measure, 'r.' + measure)} AS v "
+                f"FROM {table} r JOIN ({room_map_sql(bridge_table, key)}) m ON r.{key} = m.dev")
+    fused = f"SELECT room, ts, {reducer}(v) AS v FROM ({rows}) GROUP BY room, ts"
+    return (f"{name} AS (SELECT room, time_bucket(INTERVAL '10 minutes', ts) AS ts, {reducer}(v) AS v "
+            f"FROM ({fused}) GROUP BY 1, 2)")
+
+
+ALIGNED_SOURCES_SQL = f"""WITH {_source_buckets_sql('wt', 'weather_wsc11', None, None, 'rAirTemperature', 'avg', 'timestamp')},
+    {_source_buckets_sql('rd', 'radiatoren', 'lokalen_radiatoren', 'radiator_id', 'delta_t', 'avg')},
+    {_source_buckets_sql('kl', 'klimaat', 'lokalen_klimaat', 'sensor_id', 'temperatuur', 'avg')},
+    {_source_buckets_sql('pt', 'personentellers', 'lokalen_personentellers', 'personenteller_id', 'aantal_personen', 'avg')},
+    {_source_buckets_sql('rm', 'ramen', None, None, 'raamopen', 'max')}
+    SELECT rd.room, rd.ts, wt.v AS weather_wsc11_rAirTemperature, rd.v AS radiatoren_delta_t,
+           kl.v AS klimaat_temperatuur, pt.v AS personentellers_aantal_personen, rm.v AS ramen_raamopen
+    FROM rd JOIN kl USING (room, ts) JOIN pt USING (room, ts) JOIN rm USING (room, ts) JOIN wt ON wt.ts = rd.ts"""
+
+
+def _presence_sql() -> str:
+    from roomgrid.plans.common import room_map_sql
+    parts = []
+    for name, table, bridge_table, key in (("klimaat", "klimaat", "lokalen_klimaat", "sensor_id"),
+                                           ("radiatoren", "radiatoren", "lokalen_radiatoren", "radiator_id"),
+                                           ("ventilatie", "ventilatie", "lokalen_ventilatie", "ventilatie_id"),
+                                           ("personentellers", "personentellers", "lokalen_personentellers",
+                                            "personenteller_id")):
+        parts.append(f"l.naam IN (SELECT m.room FROM ({room_map_sql(bridge_table, key)}) m "
+                     f"WHERE m.dev IN (SELECT {key} FROM {table})) AS has_{name}")
+    parts.append("l.naam IN (SELECT m.room FROM window_map m WHERE m.label IN (SELECT lower(raam_id) FROM ramen)) "
+                 "AS has_ramen")
+    return f"SELECT l.naam AS room, {', '.join(parts)} FROM lokalen l"
+
+
+SOURCE_PRESENCE_SQL = _presence_sql()
+
+
+def _cross_window_sql() -> str:
+    from roomgrid.plans.common import room_map_sql
+    parts = []
+    for table, bridge_table, key in (("klimaat", "lokalen_klimaat", "sensor_id"),
+                                     ("radiatoren", "lokalen_radiatoren", "radiator_id"),
+                                     ("ventilatie", "lokalen_ventilatie", "ventilatie_id"),
+                                     ("personentellers", "lokalen_personentellers", "personenteller_id")):
+        parts.append(f"""SELECT max(f) AS s, min(l) AS e FROM (SELECT m.room, min(r.tijdstip) AS f, max(r.tijdstip) AS l
+            FROM {table} r JOIN ({room_map_sql(bridge_table, key)}) m ON r.{key} = m.dev GROUP BY m.room)""")
+    parts.append("""SELECT max(f) AS s, min(l) AS e FROM (SELECT m.room, min(r.tijdstip) AS f, max(r.tijdstip) AS l
+            FROM ramen r JOIN window_map m ON lower(r.raam_id) = m.label GROUP BY m.room)""")
+    parts.append('SELECT min("timestamp") AS s, max("timestamp") AS e FROM weather_wsc11')
+    return f'SELECT max(s) AS start, min(e) AS "end" FROM ({" UNION ALL ".join(parts)})'
+
+
+CROSS_SOURCE_WINDOW_SQL = _cross_window_sql()
