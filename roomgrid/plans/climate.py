@@ -149,6 +149,14 @@ def persistence_score(spark: SparkSession, root: str) -> DataFrame:
     return persistence_scores(_buckets(spark, root, ("temperatuur",)), KEYS, "temperatuur", 120)
 
 
+def daily_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Each room's typical day: mean temperature and CO2 per 10-minute slot of day over all its buckets."""
+    buckets = calendar(_buckets(spark, root, ("temperatuur", "co2")), "ts")
+    return (buckets.groupBy("room", "slot")
+            .agg(F.count(F.lit(1)).alias("n_buckets"), F.avg("temperatuur").alias("temperatuur"),
+                 F.avg("co2").alias("co2")))
+
+
 def impute_chained(spark: SparkSession, root: str) -> DataFrame:
     """Each room's dense climate grid with gaps filled by chained regression (up to ten rounds)."""
     grid = resample.densify(_buckets(spark, root), KEYS, present=None)
@@ -226,6 +234,9 @@ CLIMATE_PERSISTENCE_SQL = f"""WITH {_BUCKETS},
                 ELSE 1 - avg(CASE WHEN p IS NOT NULL THEN (y - p) * (y - p) END)
                          / var_pop(CASE WHEN p IS NOT NULL THEN y END) END AS r2
     FROM p GROUP BY room"""
+CLIMATE_DAILY_PROFILE_SQL = f"""WITH {_BUCKETS}
+    SELECT room, (hour(ts) * 6 + minute(ts) // 10)::INT AS slot, count(*) AS n_buckets,
+           avg(temperatuur) AS temperatuur, avg(co2) AS co2 FROM bk GROUP BY 1, 2"""
 CLIMATE_SCAN_SQL = """SELECT id, sensor_id, tijdstip AS ts,
     CASE WHEN isnan(temperatuur::DOUBLE) THEN NULL ELSE temperatuur::DOUBLE END AS temperatuur,
     CASE WHEN isnan(relatieve_vochtigheid::DOUBLE) THEN NULL ELSE relatieve_vochtigheid::DOUBLE END AS relatieve_vochtigheid,
