@@ -60,3 +60,12 @@ def aligned_start(df: DataFrame, keys: Sequence[str], ts: str = "ts", every: int
 def per_key(df: DataFrame) -> DataFrame:
     """Mark a one-row-per-entity summary for broadcast (bounded by the number of entities)."""
     return F.broadcast(df)
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Append the columns of a single-row table (a global aggregate) to every row.
+
+    The single row is broadcast; this is how key-less summaries (a series'
+    mean, a common window) reach the rows without a shuffle.
+    """
+    return df.join(F.broadcast(one_row), how="inner")

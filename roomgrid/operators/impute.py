@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roomgrid.operators.coverage import with_scalars
 from roomgrid.session import cut_lineage
 
 
@@ -31,7 +32,7 @@ def fill_mean(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
               flag: str | None = "imputed") -> DataFrame:
     """Replace NULLs by the per-key mean of the non-null values; observed values stay."""
     means = df.groupBy(*keys).agg(*[F.avg(c).alias(f"_mean_{c}") for c in cols])
-    out = df.join(F.broadcast(means), list(keys), "left") if keys else df.crossJoin(F.broadcast(means))
+    out = df.join(F.broadcast(means), list(keys), "left") if keys else with_scalars(df, means)
     if flag:
         out = out.withColumn(flag, F.exists(F.array(*[F.col(c).isNull() for c in cols]), lambda x: x))
     for c in cols:
@@ -43,7 +44,7 @@ def fill_mode(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
               flag: str | None = "imputed") -> DataFrame:
     """Replace NULLs by the per-key most frequent value, the smallest on ties."""
     modes = df.groupBy(*keys).agg(*[F.mode(c, deterministic=True).alias(f"_mode_{c}") for c in cols])
-    out = df.join(F.broadcast(modes), list(keys), "left") if keys else df.crossJoin(F.broadcast(modes))
+    out = df.join(F.broadcast(modes), list(keys), "left") if keys else with_scalars(df, modes)
     if flag:
         out = out.withColumn(flag, F.exists(F.array(*[F.col(c).isNull() for c in cols]), lambda x: x))
     for c in cols:
@@ -244,14 +245,14 @@ def impute_chained(df: DataFrame, keys: Sequence[str], cols: Sequence[str], max_
     rounds_info = maps.groupBy(*keys).agg(F.first("_rounds").alias("_rounds"), F.first("_tol").alias("_tolabs")) \
         if keys else maps.agg(F.first("_rounds").alias("_rounds"), F.first("_tol").alias("_tolabs"))
     maxima = per_row.groupBy(*keys).agg(*[F.max(f"_c{r}").alias(f"_d{r}") for r in range(1, max_rounds + 1)])
-    per_round = (rounds_info.join(maxima, keys, "left") if keys else rounds_info.crossJoin(maxima))
+    per_round = (rounds_info.join(maxima, keys, "left") if keys else with_scalars(rounds_info, maxima))
     for r in range(1, max_rounds + 1):
         per_round = per_round.withColumn(f"_d{r}", F.coalesce(F.col(f"_d{r}"), F.lit(0.0)))
     stop = F.lit(None).cast("int")
     for r in range(max_rounds, 0, -1):
         stop = F.when((F.lit(r) <= F.col("_rounds")) & (F.col(f"_d{r}") < F.col("_tolabs") * tol), F.lit(r)).otherwise(stop)
     chosen = per_round.select(*keys, F.coalesce(stop, F.col("_rounds")).alias("_stop"))
-    final_maps = (maps.join(F.broadcast(chosen), keys, "inner") if keys else maps.crossJoin(F.broadcast(chosen)))
+    final_maps = (maps.join(F.broadcast(chosen), keys, "inner") if keys else with_scalars(maps, chosen))
     final_maps = final_maps.select(*keys, "_pat", "_valid",
                                    F.element_at("_A", F.col("_stop") + 1).alias("_a"),
                                    F.element_at("_C", F.col("_stop") + 1).alias("_c"))

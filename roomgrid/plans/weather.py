@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomgrid.operators import resample
+from roomgrid.operators import coverage, resample
 from roomgrid.operators.series import forward_fill
 from roomgrid.plans.cleaning import weather_grid
 from roomgrid.sources.tables import rooms, scan_readings
@@ -33,7 +33,7 @@ def share_weather(spark: SparkSession, root: str) -> DataFrame:
     """
     weather = weather_grid(spark, root, ("rAirTemperature",))
     extent = weather.agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-    per_room = rooms(spark, root).join(F.broadcast(extent), how="inner")
+    per_room = coverage.with_scalars(rooms(spark, root), extent)
     grid = resample.grid(per_room, ["room"])
     return (grid.join(weather, "ts", "inner")
             .select("room", "ts", F.col("rAirTemperature").alias("weather_wsc11_rAirTemperature")))
