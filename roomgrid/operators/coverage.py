@@ -57,11 +57,6 @@ def aligned_start(df: DataFrame, keys: Sequence[str], ts: str = "ts", every: int
             .where(F.col(ts) >= F.col("_anchor")).drop("_anchor"))
 
 
-def per_key(df: DataFrame) -> DataFrame:
-    """Mark a one-row-per-entity summary for broadcast (bounded by the number of entities)."""
-    return F.broadcast(df)
-
-
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a single-row table (a global aggregate) to every row.
 
