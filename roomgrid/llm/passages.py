@@ -185,7 +185,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     without a doc_id have no passages; rows that repeat a doc_id are one
     document. An empty table gives an empty result; other columns are ignored.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     seeds = stored(docs.mapInArrow(_seeds, "doc_id long, at int, seed long"))
     first = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("source"), F.max("doc_id").alias("last")).where(
         "source.doc_id < last")

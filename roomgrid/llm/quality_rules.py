@@ -87,13 +87,13 @@ def _base_failed(of: str) -> Column:
 
 
 def _rates(of: str) -> dict[str, Column]:
-    """The rates that are judged, from the struct column ``of`` of counts; all need at least one word."""
+    """The rates that are judged, from the struct column ``of`` of counts; null for a text without words."""
     count = {c: F.col(f"{of}.{c}") for c in COUNTS}
-    return {"word_length": count["word_chars"] / count["n_words"],
-            "symbols": count["n_symbols"] / count["n_words"],
-            "marks": count["n_marks"] / count["n_words"],
-            "capitals": count["n_capitals"] / count["word_chars"],
-            "dup_lines": count["n_dup_lines"] * SHINGLE_WORDS / count["n_words"]}
+    return {"word_length": F.try_divide(count["word_chars"], count["n_words"]),
+            "symbols": F.try_divide(count["n_symbols"], count["n_words"]),
+            "marks": F.try_divide(count["n_marks"], count["n_words"]),
+            "capitals": F.try_divide(count["n_capitals"], count["word_chars"]),
+            "dup_lines": F.try_divide(count["n_dup_lines"] * SHINGLE_WORDS, count["n_words"])}
 
 
 def usual_ranges(counts: DataFrame, of: str) -> DataFrame:
