@@ -1,58 +1,21 @@
-"""Ratcliff-Obershelp similarity of two short strings.
-
-``ratio(a, b) = 2M / (len(a) + len(b))`` where M counts the characters matched
-by repeatedly taking the longest common block (the one starting earliest in
-``a``, then earliest in ``b``) and recursing on the pieces left and right of
-it. This is the gestalt pattern-matching score used to resolve window contact
-ids to room names; it is evaluated only on candidate pairs produced by a
-Spark equi-join, in an Arrow-batched pandas UDF.
+"""Ratcliff-Obershelp similarity of two short strings, as the standard library computes it.
+
+It is evaluated only on candidate pairs produced by a Spark equi-join, in an
+Arrow-batched pandas UDF.
 """
 
 from __future__ import annotations
 
+from difflib import SequenceMatcher
+
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _longest_block(a: str, alo: int, ahi: int, b: str, blo: int, bhi: int) -> tuple[int, int, int]:
-    best_i, best_j, best_k = alo, blo, 0
-    prev: dict[int, int] = {}
-    for i in range(alo, ahi):
-        cur: dict[int, int] = {}
-        ch = a[i]
-        for j in range(blo, bhi):
-            if b[j] == ch:
-                k = prev.get(j - 1, 0) + 1
-                cur[j] = k
-                if k > best_k:
-                    best_i, best_j, best_k = i - k + 1, j - k + 1, k
-        prev = cur
-    return best_i, best_j, best_k
-
-
-def matched_characters(a: str, b: str) -> int:
-    """M: characters matched by the recursive longest-block decomposition."""
-    total = 0
-    stack = [(0, len(a), 0, len(b))]
-    while stack:
-        alo, ahi, blo, bhi = stack.pop()
-        i, j, k = _longest_block(a, alo, ahi, b, blo, bhi)
-        if k:
-            total += k
-            if alo < i and blo < j:
-                stack.append((alo, i, blo, j))
-            if i + k < ahi and j + k < bhi:
-                stack.append((i + k, ahi, j + k, bhi))
-    return total
-
-
 def ratio(a: str, b: str) -> float:
     """Similarity in [0, 1]; 1.0 for two empty strings."""
-    length = len(a) + len(b)
-    if length == 0:
-        return 1.0
-    return 2.0 * matched_characters(a, b) / length
+    return SequenceMatcher(None, a, b, autojunk=False).ratio()
 
 
 @F.pandas_udf(T.DoubleType())

@@ -66,9 +66,3 @@ def epoch_to_local(seconds: str | Column, zone: str | Column) -> Column:
     """Epoch seconds shown as naive wall-clock time in ``zone`` (may be a column)."""
     z = F.lit(zone) if isinstance(zone, str) else zone
     return F.convert_timezone(F.lit("UTC"), z, ntz_from_epoch(seconds))
-
-
-def instant_to_epoch(ts: str | Column) -> Column:
-    """Epoch seconds of a TIMESTAMP instant."""
-    return F.unix_seconds(_c(ts))
-

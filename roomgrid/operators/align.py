@@ -27,13 +27,13 @@ def align_optional(base: DataFrame, optional: DataFrame, keys: Sequence[str], ts
     """Join an optional source: keys having it keep only matching buckets, keys without it keep all.
 
     A plain left join would keep unmatched buckets of keys that do have the
-    source. The set of keys with the source is one row per key (broadcast).
+    source. The set of keys with the source is one row per key.
     """
     keys = list(keys)
     having = optional.select(*keys).distinct().withColumn("_has", F.lit(True))
     marked = optional.withColumn("_hit", F.lit(True))
     joined = (base.join(marked, [*keys, ts], "left")
-              .join(F.broadcast(having), keys, "left"))
+              .join(having, keys, "left"))
     return (joined.where(F.col("_hit").isNotNull() | F.col("_has").isNull())
             .drop("_hit", "_has"))
 
@@ -43,5 +43,5 @@ def source_flags(rooms: DataFrame, present: dict[str, DataFrame], key: str = "ro
     out = rooms.select(key).distinct()
     for name, df in present.items():
         flag = df.select(key).distinct().withColumn(name, F.lit(True))
-        out = out.join(F.broadcast(flag), key, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
+        out = out.join(flag, key, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
     return out

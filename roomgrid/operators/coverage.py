@@ -1,9 +1,7 @@
 """Coverage windows, cropping and the aligned-start trim.
 
-Per-entity summaries (one row per room) are joined back with a broadcast:
-their size is bounded by the room register, never by the readings, and the
-broadcast keeps the large side from being re-shuffled on the room alone,
-which would put a busy room into a single task.
+Per-entity summaries (one row per room) are joined back without a hint: Spark
+broadcasts them where they are small, and splits a busy room's rows otherwise.
 """
 
 from __future__ import annotations
@@ -53,7 +51,7 @@ def aligned_start(df: DataFrame, keys: Sequence[str], ts: str = "ts", every: int
     if not keys:
         return (df.join(F.broadcast(anchors), F.col(ts) >= F.col("_anchor"), "inner")
                 .drop("_anchor"))
-    return (df.join(F.broadcast(anchors), list(keys), "inner")
+    return (df.join(anchors, list(keys), "inner")
             .where(F.col(ts) >= F.col("_anchor")).drop("_anchor"))
 
 

@@ -90,17 +90,6 @@ def match_rank(labels: DataFrame, rooms: DataFrame, label: str = "label",
     return ranked_labels.join(ranked_rooms, "_r").select("label", "room")
 
 
-def attach_entity(readings: DataFrame, mapping: DataFrame, key: str,
-                  room: str = "room") -> DataFrame:
-    """Inner join of readings to a ``(room, key)`` mapping; NULL keys never match.
-
-    A device in two rooms feeds both. The mapping is a dimension; adaptive
-    execution broadcasts it when its measured size allows and falls back to
-    a shuffle join otherwise.
-    """
-    return readings.join(mapping.select(room, key), key, "inner")
-
-
 def room_bridge(bridge: DataFrame, rooms: DataFrame, key: str) -> DataFrame:
     """Distinct ``(room, key)`` pairs: labels mapped to the room name they contain."""
     labels = match_contains(bridge.select("label"), rooms)

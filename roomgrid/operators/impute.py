@@ -32,7 +32,7 @@ def fill_mean(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
               flag: str | None = "imputed") -> DataFrame:
     """Replace NULLs by the per-key mean of the non-null values; observed values stay."""
     means = df.groupBy(*keys).agg(*[F.avg(c).alias(f"_mean_{c}") for c in cols])
-    out = df.join(F.broadcast(means), list(keys), "left") if keys else with_scalars(df, means)
+    out = df.join(means, list(keys), "left") if keys else with_scalars(df, means)
     if flag:
         out = out.withColumn(flag, F.exists(F.array(*[F.col(c).isNull() for c in cols]), lambda x: x))
     for c in cols:
@@ -44,7 +44,7 @@ def fill_mode(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
               flag: str | None = "imputed") -> DataFrame:
     """Replace NULLs by the per-key most frequent value, the smallest on ties."""
     modes = df.groupBy(*keys).agg(*[F.mode(c, deterministic=True).alias(f"_mode_{c}") for c in cols])
-    out = df.join(F.broadcast(modes), list(keys), "left") if keys else with_scalars(df, modes)
+    out = df.join(modes, list(keys), "left") if keys else with_scalars(df, modes)
     if flag:
         out = out.withColumn(flag, F.exists(F.array(*[F.col(c).isNull() for c in cols]), lambda x: x))
     for c in cols:
@@ -229,7 +229,7 @@ def impute_chained(df: DataFrame, keys: Sequence[str], cols: Sequence[str], max_
     # Stopping rule: largest row sum of absolute changes per round, first round below tol.
     # Only rows with a gap can change; each round's change is an explicit (codegen'd)
     # sum over columns of |d + D x| with the per-round difference coefficients.
-    gaps = rows.where(F.col("_pat") > 0).join(F.broadcast(maps.select(*keys, "_pat", "_D")), [*keys, "_pat"], "inner")
+    gaps = rows.where(F.col("_pat") > 0).join(maps.select(*keys, "_pat", "_D"), [*keys, "_pat"], "inner")
     width = k * (k + 1)
     changes = []
     for r in range(max_rounds):
@@ -252,12 +252,12 @@ def impute_chained(df: DataFrame, keys: Sequence[str], cols: Sequence[str], max_
     for r in range(max_rounds, 0, -1):
         stop = F.when((F.lit(r) <= F.col("_rounds")) & (F.col(f"_d{r}") < F.col("_tolabs") * tol), F.lit(r)).otherwise(stop)
     chosen = per_round.select(*keys, F.coalesce(stop, F.col("_rounds")).alias("_stop"))
-    final_maps = (maps.join(F.broadcast(chosen), keys, "inner") if keys else with_scalars(maps, chosen))
+    final_maps = (maps.join(chosen, keys, "inner") if keys else with_scalars(maps, chosen))
     final_maps = final_maps.select(*keys, "_pat", "_valid",
                                    F.element_at("_A", F.col("_stop") + 1).alias("_a"),
                                    F.element_at("_C", F.col("_stop") + 1).alias("_c"))
     complete = rows.where(F.col("_pat") == 0)
-    out = rows.where(F.col("_pat") > 0).join(F.broadcast(final_maps), [*keys, "_pat"], "left")
+    out = rows.where(F.col("_pat") > 0).join(final_maps, [*keys, "_pat"], "left")
     if flag:
         out = out.withColumn(flag, F.col("_pat") > 0)
         complete = complete.withColumn(flag, F.lit(False))

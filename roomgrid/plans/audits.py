@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomgrid.operators.quality import clock_skew as skew_per_device
-from roomgrid.operators.quality import dedupe_by_id, late_arrivals, out_of_range, range_counts
+from roomgrid.operators.quality import dedupe_by_id, late_arrivals, range_counts
 from roomgrid.session import output_dir
-from roomgrid.sources.tables import read_table, scan_readings
+from roomgrid.sources.tables import measure, read_table, scan_readings
 
 HUMIDITY_RANGE = (0.0, 100.0)
 
@@ -23,20 +23,16 @@ def dedupe_readings(spark: SparkSession, root: str) -> DataFrame:
 def range_audit(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Per sensor: readings, humidity outside 0-100 % and missing humidity.
 
-    The out-of-range readings are written to a quarantine table (overwritten,
-    so a rerun yields the same files): ``quarantine`` if given, else a folder
-    under the configured output or checkpoint folder; with neither set the
-    quarantine step is skipped.
+    The out-of-range readings are written whole, one row per id, to a
+    quarantine table, overwritten so that a rerun yields the same rows. It is
+    ``quarantine`` if given, else a folder below the configured output folder.
     """
-    readings = (scan_readings(spark, root, "klimaat", ("relatieve_vochtigheid",))
-                .dropDuplicates(["id"]))
     low, high = HUMIDITY_RANGE
-    try:
-        target = output_dir(spark, "klimaat_humidity_quarantine", quarantine)
-    except ValueError:
-        target = None
-    if target:
-        out_of_range(readings, "relatieve_vochtigheid", low, high).write.mode("overwrite").parquet(target)
+    target = output_dir(spark, "klimaat_humidity_quarantine", root, quarantine)
+    raw = read_table(spark, root, "klimaat")
+    outside = ~measure("relatieve_vochtigheid").between(low, high)
+    raw.where(outside).dropDuplicates(["id"]).write.mode("overwrite").parquet(target)
+    readings = scan_readings(spark, root, "klimaat", ("relatieve_vochtigheid",)).dropDuplicates(["id"])
     return range_counts(readings, "sensor_id", "relatieve_vochtigheid", low, high)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomgrid.operators.entities import match_fuzzy, room_bridge
+from roomgrid.session import small_enough
 from roomgrid.sources.tables import SOURCES, bridge, rooms, scan_readings
 
 
@@ -19,7 +20,9 @@ def device_rooms(spark: SparkSession, root: str, source: str) -> DataFrame:
     listed under two rooms maps to both.
     """
     key = SOURCES[source].key
-    return room_bridge(bridge(spark, root, source), rooms(spark, root), key)
+    pairs, names = bridge(spark, root, source), rooms(spark, root)
+    mapping = room_bridge(pairs, names, key)  # never more rows than the bridge has
+    return F.broadcast(mapping) if small_enough(pairs, names) else mapping
 
 
 def window_rooms(spark: SparkSession, root: str, raw: DataFrame | None = None) -> DataFrame:
@@ -39,7 +42,7 @@ def room_readings(spark: SparkSession, root: str, source: str,
                   keep_texts: bool = False) -> DataFrame:
     """Readings of a source with their ``room``: ``room, id, ts, measures``.
 
-    Bridged sources join their device mapping (a dimension, broadcast);
+    Bridged sources join their device mapping, broadcast while the bridge is small;
     window contacts resolve their ids by similarity; weather readings get no
     room. Readings of unmapped or NULL devices drop.
     """
@@ -49,13 +52,13 @@ def room_readings(spark: SparkSession, root: str, source: str,
         raw = scan_readings(spark, root, "ramen", ms, keep_texts=keep_texts)
         mapping = window_rooms(spark, root, raw)
         out = (raw.withColumn("label", F.lower(F.col("raam_id")))
-               .join(F.broadcast(mapping), "label").drop("label"))
+               .join(mapping, "label").drop("label"))
         cols = ["room", "id", "ts", *ms] + (["raam_id"] if keep_key else []) + (list(src.texts) if keep_texts else [])
         return out.select(*cols)
     readings = scan_readings(spark, root, source, ms, keep_texts=keep_texts)
     if src.key is None:
         return readings
-    mapped = readings.join(F.broadcast(device_rooms(spark, root, source)), src.key, "inner")
+    mapped = readings.join(device_rooms(spark, root, source), src.key, "inner")
     cols = ["room", "id", "ts", *ms] + ([src.key] if keep_key else []) + (list(src.texts) if keep_texts else [])
     return mapped.select(*cols)
 

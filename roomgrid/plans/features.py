@@ -98,7 +98,7 @@ def feature_table(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write each room's aligned feature table over its whole history, partitioned by room."""
-    path = output_dir(spark, "feature_history", target)
+    path = output_dir(spark, "feature_history", root, target)
     table = _aligned(spark, root, "default")
     write_partitioned(table, path, ["room"], order=["ts"])
     return read_partitioned(spark, path, table.schema).select("room", "ts", *FEATURE_COLUMNS)

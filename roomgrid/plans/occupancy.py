@@ -31,7 +31,7 @@ def export_occupancy_splits(spark: SparkSession, root: str, target: str | None =
     is overwritten, so a rerun after a stop yields the same files. Returns the
     written table as read back.
     """
-    path = output_dir(spark, "occupancy_splits", target)
+    path = output_dir(spark, "occupancy_splits", root, target)
     split = label_periods(clean_occupancy(spark, root))
     write_partitioned(split, path, ["split", "room"], order=["ts"])
     back = read_partitioned(spark, path, split.schema)

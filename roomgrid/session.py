@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -61,15 +63,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df
 
 
-def output_dir(spark: SparkSession, name: str, explicit: str | None = None) -> str:
-    """Folder for a job's written table.
+def output_dir(spark: SparkSession, name: str, root: str, explicit: str | None = None) -> str:
+    """Folder for what a job writes from the tables below ``root``; the same one in every session.
 
-    An explicit path wins; otherwise the session setting ``roomgrid.output.dir``,
-    else a folder under the shared checkpoint folder.
+    An explicit path wins; otherwise it lies below the setting
+    ``roomgrid.output.dir``, else below the configured ``spark.checkpoint.dir``
+    (not below the folder of its own that Spark gives each session there).
+    Each input root has its own folder.
     """
     if explicit:
         return explicit
-    base = spark.conf.get("roomgrid.output.dir", None) or shared_checkpoint_dir(spark)
+    base = spark.conf.get("roomgrid.output.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not base and (of_session := shared_checkpoint_dir(spark)):
+        base = of_session.rstrip("/").rpartition("/")[0]
     if not base:
         raise ValueError("no output folder: pass one or set roomgrid.output.dir or spark.checkpoint.dir")
-    return f"{base.rstrip('/')}/roomgrid-output/{name}"
+    return f"{base.rstrip('/')}/roomgrid-output/{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}/{name}"
+
+
+def small_enough(*tables: DataFrame) -> bool:
+    """Whether the files behind these table scans are together within Spark's broadcast threshold."""
+    session = tables[0].sparkSession
+    most = session._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return sum(int(str(t._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) for t in tables) <= most

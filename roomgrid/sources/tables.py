@@ -150,7 +150,7 @@ def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType) -> Da
             value = (F.when(low.isin("1", "t", "true", "1.0"), F.lit(True))
                      .when(low.isin("0", "f", "false", "0.0"), F.lit(False)))
         elif isinstance(fld.dataType, (T.LongType, T.IntegerType, T.ByteType, T.ShortType)):
-            value = raw.try_cast("double").cast(fld.dataType)
+            value = F.coalesce(raw.try_cast(fld.dataType), raw.try_cast("double").try_cast(fld.dataType))
         else:
             value = raw.try_cast(fld.dataType)
         cols.append(value.alias(fld.name))

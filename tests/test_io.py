@@ -1,11 +1,13 @@
 """CSV binding by name, and the partitioned export written, read back and rewritten."""
 
 import os
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from roomgrid.plans import cleaning, occupancy
+from roomgrid.plans import audits, cleaning, occupancy
 from roomgrid.sources.tables import csv_schema, read_csv_by_name
 
 
@@ -42,3 +44,28 @@ def test_export_round_trip_and_rerun(spark, tmp_path):
             ts = [r.ts for r in part.select("ts").collect()]
             assert ts == sorted(ts)
     assert first.where(F.col("split").isNull()).count() == 0
+
+
+def test_csv_keeps_large_ids_exact(spark, tmp_path):
+    path = tmp_path / "weather.csv"
+    path.write_text("id,rAirTemperature\n9007199254740993,1\n12.0,2\n")
+    rows = read_csv_by_name(spark, str(path), csv_schema("weather_wsc11")).collect()
+    assert sorted(r.id for r in rows) == [12, 9007199254740993]
+
+
+def test_quarantine_holds_whole_rows(spark, tmp_path):
+    root, target = data_root("odd"), str(tmp_path / "quarantine")
+    counts = audits.range_audit(spark, root, target)
+    rows = spark.read.parquet(target)
+    assert rows.columns == spark.read.parquet(f"{root}/klimaat.parquet").columns
+    assert rows.where("sensor_id IS NOT NULL").count() == counts.agg(F.sum("out_of_range")).first()[0] > 0
+
+
+def test_written_tables_keep_their_place_across_sessions(tmp_path):
+    """Two sessions, one after the other, resolve the same folder; another input gets another one."""
+    code = ("import sys; from roomgrid.session import build_session, output_dir;"
+            "s = build_session('local[1]', extra={'spark.checkpoint.dir': sys.argv[1]});"
+            "print('AT', output_dir(s, 'x', '/in/a'), output_dir(s, 'x', '/in/b'))")
+    said = [subprocess.run([sys.executable, "-c", code, str(tmp_path)], capture_output=True, text=True,
+                           env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)}).stdout.split("AT ")[1].split() for _ in range(2)]
+    assert said[0] == said[1] and said[0][0] != said[0][1]

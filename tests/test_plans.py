@@ -20,10 +20,18 @@ def test_scan_reads_only_needed_columns(spark):
     assert klimaat and all("msg_timestamp" not in s for s in klimaat)
 
 
-def test_bridge_join_is_broadcast(spark):
-    text = plan(room_readings(spark, data_root("sf0.001"), "klimaat", ("co2",)))
-    assert "BroadcastHashJoin" in text
-    assert "SortMergeJoin" not in text
+def test_bridge_is_broadcast_only_below_the_threshold(spark):
+    root = data_root("sf0.001")
+    small = room_readings(spark, root, "klimaat", ("co2",))
+    assert "BroadcastHashJoin" in plan(small) and "SortMergeJoin" not in plan(small)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = room_readings(spark, root, "klimaat", ("co2",))
+        assert "Broadcast" not in plan(large)
+        assert large.exceptAll(small).count() == 0 and small.exceptAll(large).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_reading_path_has_one_large_exchange(spark):
