@@ -187,8 +187,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     seeds = stored(docs.mapInArrow(_seeds, "doc_id long, at int, seed long"))
-    first = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("source"), F.max("doc_id").alias("last")).where(
-        "source.doc_id < last")
+    # written first, so that the join is free to split the seeds that very many documents share
+    first = stored(seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("source"), F.max("doc_id").alias("last"))
+                   .where("source.doc_id < last"))
     matches = (seeds.join(first, "seed").where("doc_id <> source.doc_id").groupBy("doc_id")
                .agg(F.collect_list(F.struct(F.col("source.doc_id").alias("source_id"), "at", F.col("source.at").alias("source_at")))
                     .alias("matches")))
