@@ -27,7 +27,7 @@ from roomgrid.operators import coverage, resample
 from roomgrid.operators.impute import fill_mean, fill_mode, impute_chained
 from roomgrid.plans.common import mapped_sql, room_readings
 from roomgrid.session import cut_lineage
-from roomgrid.sources.tables import rooms, scan_readings
+from roomgrid.sources.tables import rooms, scan_readings, with_campaign
 
 KEYS = ["room"]
 
@@ -85,10 +85,11 @@ def clean_rooms(readings: DataFrame, reducers: dict[str, str], fill: str | None,
 
 
 def weather_grid(spark: SparkSession, root: str, measures: Sequence[str],
-                 flag_max: Sequence[str] = ("bPrecipitation",)) -> DataFrame:
+                 flag_max: Sequence[str] = ("bPrecipitation",), campaign: bool = False) -> DataFrame:
     """Weather rows bucketed (max for flags, mean otherwise) after the aligned-start trim, dense."""
     reducers = {m: ("max" if m in flag_max else "mean") for m in measures}
-    rows = scan_readings(spark, root, "weather_wsc11", measures)
+    rows = scan_readings(spark, root, "weather_wsc11", measures,
+                         raw=with_campaign(spark, root, "weather_wsc11") if campaign else None)
     rows = resample.colocate(resample.with_bucket(rows), [])
     rows = resample.drop_copies(rows, [], list(measures), carry=("bucket",))
     trimmed = coverage.aligned_start(rows, [])
@@ -97,19 +98,23 @@ def weather_grid(spark: SparkSession, root: str, measures: Sequence[str],
 
 
 def clean_weather_series(spark: SparkSession, root: str, measures: Sequence[str] | None = None,
-                         fill: str | None = "chained") -> DataFrame:
+                         fill: str | None = "chained", campaign: bool = False) -> DataFrame:
     ms = list(measures or FEATURES["weather_wsc11"][0])
-    out = _fill(weather_grid(spark, root, ms), [], ms, fill)
+    out = _fill(weather_grid(spark, root, ms, campaign=campaign), [], ms, fill)
     if fill is None:
         out = out.withColumn("imputed", F.lit(False))
     return out.select("ts", *[F.col(c).alias(f"weather_wsc11_{c}") for c in ms], "imputed")
 
 
-def clean_source(spark: SparkSession, root: str, source: str, fill: str | None = "default") -> DataFrame:
-    """The cleaned, prefixed 10-minute series of a bridged source or the window contacts."""
+def clean_source(spark: SparkSession, root: str, source: str, fill: str | None = "default",
+                 only: Sequence[str] | None = None, campaign: bool = False) -> DataFrame:
+    """The cleaned, prefixed 10-minute series of a bridged source or the window contacts.
+
+    ``only`` names the rooms wanted; the common window then spans just these.
+    """
     measures, reducer, default_fill = FEATURES[source]
     how = default_fill if fill == "default" else fill
-    readings = room_readings(spark, root, source, measures)
+    readings = room_readings(spark, root, source, measures, only=only, campaign=campaign)
     return clean_rooms(readings, {m: reducer for m in measures}, how, source)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roomgrid.operators.entities import match_fuzzy, room_bridge
 from roomgrid.session import small_enough
-from roomgrid.sources.tables import SOURCES, bridge, rooms, scan_readings
+from roomgrid.sources.tables import SOURCES, bridge, rooms, scan_readings, with_campaign
 
 
 def device_rooms(spark: SparkSession, root: str, source: str) -> DataFrame:
@@ -39,26 +39,32 @@ def window_rooms(spark: SparkSession, root: str, raw: DataFrame | None = None) -
 
 def room_readings(spark: SparkSession, root: str, source: str,
                   measures: Sequence[str] | None = None, keep_key: bool = False,
-                  keep_texts: bool = False) -> DataFrame:
+                  keep_texts: bool = False, only: Sequence[str] | None = None,
+                  campaign: bool = False) -> DataFrame:
     """Readings of a source with their ``room``: ``room, id, ts, measures``.
 
+    ``only`` keeps the readings of the rooms it names; devices map to rooms as
+    they do without it. ``campaign`` adds the measuring campaign's readings.
+
     Bridged sources join their device mapping, broadcast while the bridge is small;
     window contacts resolve their ids by similarity; weather readings get no
     room. Readings of unmapped or NULL devices drop.
     """
     src = SOURCES[source]
     ms = tuple(measures) if measures is not None else src.measures
+    table = with_campaign(spark, root, source) if campaign else None
+    chosen = F.lit(True) if only is None else F.col("room").isin(*only)
     if source == "ramen":
-        raw = scan_readings(spark, root, "ramen", ms, keep_texts=keep_texts)
+        raw = scan_readings(spark, root, "ramen", ms, keep_texts=keep_texts, raw=table)
         mapping = window_rooms(spark, root, raw)
         out = (raw.withColumn("label", F.lower(F.col("raam_id")))
-               .join(mapping, "label").drop("label"))
+               .join(mapping.where(chosen), "label").drop("label"))
         cols = ["room", "id", "ts", *ms] + (["raam_id"] if keep_key else []) + (list(src.texts) if keep_texts else [])
         return out.select(*cols)
-    readings = scan_readings(spark, root, source, ms, keep_texts=keep_texts)
+    readings = scan_readings(spark, root, source, ms, keep_texts=keep_texts, raw=table)
     if src.key is None:
         return readings
-    mapped = readings.join(device_rooms(spark, root, source), src.key, "inner")
+    mapped = readings.join(device_rooms(spark, root, source).where(chosen), src.key, "inner")
     cols = ["room", "id", "ts", *ms] + ([src.key] if keep_key else []) + (list(src.texts) if keep_texts else [])
     return mapped.select(*cols)
 

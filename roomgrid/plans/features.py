@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +14,15 @@ from roomgrid.operators.align import align_sources as inner_align
 from roomgrid.operators.align import source_flags
 from roomgrid.operators.impute import impute_chained
 from roomgrid.operators.split import label_periods
-from roomgrid.plans.cleaning import clean_source, clean_weather_series
+from roomgrid.plans.cleaning import FEATURES, clean_source, clean_weather_series, trimmed_rows, weather_grid
 from roomgrid.plans.common import device_rooms, room_readings, window_rooms
 from roomgrid.session import output_dir
 from roomgrid.sources.sink import read_partitioned, write_partitioned
 from roomgrid.sources.tables import SOURCES, read_table, rooms, scan_readings
 
 KEYS = ["room"]
+#: The rooms on the campus that forecasts are made for.
+CAMPUS_ROOMS = ("f106", "f107", "f205", "f207")
 ROOM_SOURCES = ("klimaat", "radiatoren", "ventilatie", "personentellers", "ramen")
 
 # Column order of the feature table: weather, radiators, ventilation, climate, occupancy, windows.
@@ -59,6 +64,26 @@ def cross_source_window(spark: SparkSession, root: str) -> DataFrame:
     return union.agg(F.max("start").alias("start"), F.min("end").alias("end"))
 
 
+def source_windows(spark: SparkSession, root: str, only: Sequence[str] = CAMPUS_ROOMS) -> DataFrame:
+    """The span of 10-minute buckets that each source covers for the chosen rooms, and the span all share.
+
+    It shows which source narrows the feature table of these rooms, measuring
+    campaign included. A source without buckets has NULLs and narrows nothing.
+    """
+    rows = []
+    for source in ("weather_wsc11", *ROOM_SOURCES):
+        measures, reducer, _ = FEATURES[source]
+        if source == "weather_wsc11":
+            extent = coverage.series_extent(weather_grid(spark, root, measures[:1], campaign=True), [])
+        else:
+            readings = room_readings(spark, root, source, measures[:1], only=only, campaign=True)
+            extent = coverage.series_extent(trimmed_rows(readings, {measures[0]: reducer}), KEYS, "bucket")
+        rows.append(coverage.common_window(extent).select(F.lit(source).alias("source"), "start", "end"))
+    spans = reduce(DataFrame.unionByName, rows)
+    return (spans.select(F.explode(F.array("source", F.lit("shared"))).alias("source"), "start", "end")
+            .groupBy("source").agg(F.max("start").alias("start"), F.min("end").alias("end")))
+
+
 def _raw_buckets(spark: SparkSession, root: str, source: str, measure: str, reducer: str) -> DataFrame:
     readings = room_readings(spark, root, source, (measure,))
     keys = [] if source == "weather_wsc11" else KEYS
@@ -78,22 +103,26 @@ def align_sources(spark: SparkSession, root: str) -> DataFrame:
                       "personentellers_aantal_personen", "ramen_raamopen")
 
 
-def _aligned(spark: SparkSession, root: str, fill: str | None) -> DataFrame:
+def _aligned(spark: SparkSession, root: str, fill: str | None, only: Sequence[str] | None = None,
+             campaign: bool = False) -> DataFrame:
     """The cleaned sources joined on (room, ts); ventilation only for rooms that have it."""
-    weather = clean_weather_series(spark, root, fill="chained" if fill else None).drop("imputed")
-    per_source = {s: clean_source(spark, root, s, "default" if fill else None).drop("imputed")
+    weather = clean_weather_series(spark, root, fill="chained" if fill else None, campaign=campaign).drop("imputed")
+    per_source = {s: clean_source(spark, root, s, "default" if fill else None, only, campaign).drop("imputed")
                   for s in ROOM_SOURCES}
     core = inner_align([per_source["radiatoren"], per_source["klimaat"], per_source["personentellers"],
                         per_source["ramen"]], KEYS, shared=[weather])
     return optional_join(core, per_source["ventilatie"], KEYS).select("room", "ts", *FEATURE_COLUMNS)
 
 
-def feature_table(spark: SparkSession, root: str) -> DataFrame:
+def feature_table(spark: SparkSession, root: str, only: Sequence[str] | None = None,
+                  campaign: bool = False) -> DataFrame:
     """Each room's gap-free 10-minute feature table cut into train, valid1 and valid2.
 
     Imputation is fitted per source over the whole history before the split.
+    ``only`` names the rooms wanted (all by default), and the common windows
+    span just these; ``campaign`` adds the measuring campaign's readings.
     """
-    return label_periods(_aligned(spark, root, "default")).select("room", "split", "ts", *FEATURE_COLUMNS)
+    return label_periods(_aligned(spark, root, "default", only, campaign)).select("room", "split", "ts", *FEATURE_COLUMNS)
 
 
 def feature_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -178,3 +207,32 @@ def _cross_window_sql() -> str:
 
 
 CROSS_SOURCE_WINDOW_SQL = _cross_window_sql()
+
+
+def _source_windows_sql() -> str:
+    from roomgrid.plans.common import room_map_sql
+    ctes, spans = [], []
+    for table, bridge_table, key in (("klimaat", "lokalen_klimaat", "sensor_id"),
+                                     ("radiatoren", "lokalen_radiatoren", "radiator_id"),
+                                     ("ventilatie", "lokalen_ventilatie", "ventilatie_id"),
+                                     ("personentellers", "lokalen_personentellers", "personenteller_id"),
+                                     ("ramen", None, "lower(raam_id)")):
+        mapping = f"({room_map_sql(bridge_table, key)})" if bridge_table else "(SELECT room, label AS dev FROM window_map)"
+        ctes.append(f"""{table}_rows AS (SELECT DISTINCT m.room, r.ts FROM (SELECT {key} AS dev, tijdstip AS ts FROM {table}
+            UNION ALL SELECT {key}, tijdstip FROM campagne WHERE bron = '{table}') r JOIN {mapping} m ON r.dev = m.dev
+            WHERE m.room IN {CAMPUS_ROOMS}),
+        {table}_window AS (SELECT max(f) AS s, min(l) AS e FROM (
+            SELECT min(ts) AS f, max(ts) AS l FROM {table}_rows GROUP BY room)),
+        {table}_kept AS (SELECT room, ts, min(ts) FILTER (WHERE minute(ts) % 10 = 0) OVER (PARTITION BY room) AS first
+            FROM {table}_rows, {table}_window WHERE ts BETWEEN s AND e)""")
+        spans.append(f"""SELECT '{table}' AS source, max(f) AS start, min(l) AS "end" FROM (
+            SELECT time_bucket(INTERVAL '10 minutes', min(ts)) AS f, time_bucket(INTERVAL '10 minutes', max(ts)) AS l
+            FROM {table}_kept WHERE ts >= first GROUP BY room)""")
+    ctes.append("""station AS (SELECT "timestamp" AS ts FROM weather_wsc11 UNION ALL SELECT "timestamp" FROM campagne_weather_wsc11)""")
+    spans.append("""SELECT 'weather_wsc11', time_bucket(INTERVAL '10 minutes', min(ts) FILTER (WHERE minute(ts) % 10 = 0)),
+        CASE WHEN bool_or(minute(ts) % 10 = 0) THEN time_bucket(INTERVAL '10 minutes', max(ts)) END FROM station""")
+    return f"""WITH {", ".join(ctes)}, spans AS ({" UNION ALL ".join(spans)})
+        SELECT * FROM spans UNION ALL SELECT 'shared', max(start), min("end") FROM spans"""
+
+
+SOURCE_WINDOWS_SQL = _source_windows_sql()

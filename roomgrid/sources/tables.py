@@ -67,6 +67,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def with_campaign(spark: SparkSession, root: str, source: str) -> DataFrame:
+    """A readings table together with the rows that the measuring campaign adds to it."""
+    table = read_table(spark, root, source)
+    if source == "weather_wsc11":
+        return table.unionByName(read_table(spark, root, "campagne_weather_wsc11"))
+    added = read_table(spark, root, "campagne").where(F.col("bron") == source)
+    return table.unionByName(added.select(*table.columns))
+
+
 def measure(col: str | Column) -> Column:
     """A FLOAT measure as DOUBLE with NaN turned into NULL."""
     c = F.col(col) if isinstance(col, str) else col

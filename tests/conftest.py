@@ -9,7 +9,8 @@ from roomgrid.session import build_session
 
 DATA = os.environ["TEST_DATA_DIR"]
 TABLES = ("klimaat", "radiatoren", "ventilatie", "personentellers", "ramen", "weather_wsc11", "lokalen",
-          "lokalen_klimaat", "lokalen_radiatoren", "lokalen_ventilatie", "lokalen_personentellers", "forecasts")
+          "lokalen_klimaat", "lokalen_radiatoren", "lokalen_ventilatie", "lokalen_personentellers", "forecasts",
+          "campagne", "campagne_weather_wsc11")
 
 
 def data_root(name: str) -> str:

@@ -14,7 +14,8 @@ ROOTS = [r for r in ("sf0.001", "sf0.01", "odd") if os.path.isdir(data_root(r))]
 
 def brute_map(con):
     names = [r[0] for r in con.execute("SELECT naam FROM lokalen").fetchall()]
-    labels = [r[0] for r in con.execute("SELECT DISTINCT lower(raam_id) FROM ramen WHERE raam_id IS NOT NULL").fetchall()]
+    labels = [r[0] for r in con.execute("""SELECT DISTINCT lower(raam_id) FROM (SELECT raam_id FROM ramen UNION ALL SELECT raam_id FROM campagne)
+        WHERE raam_id IS NOT NULL""").fetchall()]
     rows = []
     for label in labels:
         s, room = max((difflib.SequenceMatcher(None, n, label, autojunk=False).ratio(), n) for n in names)
@@ -42,13 +43,27 @@ def mapped(duck):
     (features.align_sources, features.ALIGNED_SOURCES_SQL),
     (features.source_presence, features.SOURCE_PRESENCE_SQL),
     (features.cross_source_window, features.CROSS_SOURCE_WINDOW_SQL),
+    (features.source_windows, features.SOURCE_WINDOWS_SQL),
 ], ids=["fuse_max", "downsample_max", "impute_mode", "clean_windows", "align_sources", "source_presence",
-        "cross_source_window"])
+        "cross_source_window", "source_windows"])
 def test_window_job_matches_sql(spark, mapped, root, job, sql):
     path = data_root(root)
     assert_same(job(spark, path), mapped(path), sql)
 
 
+def test_feature_table_of_chosen_rooms_is_gap_free_inside_the_shared_window(spark):
+    path = data_root("sf0.001")
+    table = features.feature_table(spark, path, only=features.CAMPUS_ROOMS, campaign=True).toPandas()
+    shared = features.source_windows(spark, path).where("source = 'shared'").first()
+    assert set(table["room"]) == set(features.CAMPUS_ROOMS) and set(table["split"]) == {"train", "valid1", "valid2"}
+    assert not table.duplicated(["room", "ts"]).any()
+    assert shared.start <= table["ts"].min() and table["ts"].max() <= shared.end
+    always = [c for c in features.FEATURE_COLUMNS if not c.startswith("ventilatie")]
+    assert table[always].notna().all().all()
+    steps = table.sort_values("ts").groupby(["room", "split"])["ts"].diff().dropna()
+    assert (steps == pd.Timedelta(minutes=10)).all()
+
+
 @pytest.mark.parametrize("root", ["sf0.01", "odd"])
 def test_clock_skew_median_within_rank_error(spark, duck, root):
     path = data_root(root)
