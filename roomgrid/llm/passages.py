@@ -3,7 +3,9 @@
 Texts are sampled as seeds, the least hashes among neighbouring word windows.
 Seeds that an earlier document shares are matches; those in the same order in
 both texts are chained, with a cost for the words between them. Aligning the
-words along a chain gives the passage's bounds and its similarity.
+words along a chain gives the passage's bounds and its similarity. Where the
+earliest holders of single seeds share too little, whole stretches of
+LEAST_WORDS words are looked up instead.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomgrid.llm.storage import stored
@@ -173,15 +175,82 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(found, schema=schema)
 
 
+def _located(docs: DataFrame, chains: DataFrame) -> DataFrame:
+    """The passages along ``chains`` (doc_id, source_id, at, source_at), as far as they are long and similar enough."""
+    chains = stored(chains.withColumn("chain", F.monotonically_increasing_id()))
+
+    def side(doc: str, at: str) -> DataFrame:
+        return chains.select(F.col(doc).alias("doc_id"), "chain",
+                             F.greatest(F.element_at(at, 1) - MARGIN, F.lit(0)).alias("start"),
+                             (F.element_at(at, -1) + SEED_WORDS + MARGIN).alias("stop"))
+
+    wanted = side("doc_id", "at").withColumn("chain", F.col("chain") * 2).union(
+        side("source_id", "source_at").withColumn("chain", F.col("chain") * 2 + 1))
+    cut = stored(docs.join(wanted, "doc_id").select("chain", "start", "stop", "text").mapInArrow(_cut, "chain long, words binary"))
+    own = cut.where("chain % 2 = 0").select(F.expr("chain div 2").alias("chain"), "words")
+    other = cut.where("chain % 2 = 1").select(F.expr("chain div 2").alias("chain"), F.col("words").alias("source_words"))
+    return (chains.join(own, "chain").join(other, "chain").mapInArrow(
+        _align, "doc_id long, start_word int, end_word int, source_id long, source_start int, source_end int, similarity double"))
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """doc_id, places, text -> doc_id, at and stretch, a hash of each LEAST_WORDS words that have a seed at one of the places"""
+    for batch in batches:
+        for part in slices(batch):
+            found, bounds = windows(words_of(part.column("text"), lower=True), LEAST_WORDS, short=False)
+            rows, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for k, places in enumerate(part.column("places").to_pylist()):
+                at = np.unique(np.array(places)[:, None] - np.arange(LEAST_WORDS - SEED_WORDS + 1))
+                starts.append(at[(at >= 0) & (at < bounds[k + 1] - bounds[k])])
+                rows.append(np.full(len(starts[-1]), k))
+            row, at = np.concatenate(rows), np.concatenate(starts)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(row)), pa.array(at.astype(np.int32)),
+                                              pa.array(signed(found[bounds[row] + at]))], names=["doc_id", "at", "stretch"])
+
+
+def _shadowed(docs: DataFrame, seeds: DataFrame, first: DataFrame, found: DataFrame) -> DataFrame:
+    """Equal passages that ``found`` lacks, as earlier documents hold parts of them.
+
+    Each stretch of LEAST_WORDS words around a repeated seed outside of all
+    passages found has the smallest doc_id that holds it whole as its source.
+    """
+    by_place = Window.partitionBy("doc_id").orderBy("at")
+    near = lambda other: F.abs(other("at").over(by_place) - F.col("at")) <= LEAST_WORDS - SEED_WORDS
+    known = found.select("doc_id", "start_word", "end_word")
+    repeated = (seeds.join(first, "seed").where("doc_id <> source.doc_id").select("seed", "doc_id", "at")
+                .withColumn("near", F.coalesce(near(F.lag), F.lit(False)) | F.coalesce(near(F.lead), F.lit(False))).where("near"))
+    inside = (repeated["doc_id"] == known["doc_id"]) & (repeated["at"] >= known["start_word"]) & (
+        repeated["at"] + SEED_WORDS <= known["end_word"])
+    places = (seeds.join(stored(repeated.join(known, inside, "left_anti").select("seed").distinct()), "seed")
+              .groupBy("doc_id").agg(F.collect_set("at").alias("places")))
+    held = stored(docs.join(places, "doc_id").select("doc_id", "places", "text")
+                  .mapInArrow(_stretches, "doc_id long, at int, stretch long"))
+    holders = stored(held.groupBy("stretch").agg(F.min(F.struct("doc_id", "at")).alias("source"), F.max("doc_id").alias("last"))
+                     .where("source.doc_id < last"))
+    matches = (held.join(holders, "stretch").where("doc_id <> source.doc_id")
+               .select("doc_id", F.col("source.doc_id").alias("source_id"), "at", (F.col("at") - F.col("source.at")).alias("shift")))
+    order = F.row_number().over(Window.partitionBy("doc_id", "source_id", "shift").orderBy("at"))
+    ends = F.array(F.min("at"), F.max("at") + (LEAST_WORDS - SEED_WORDS))
+    chains = (matches.withColumn("run", F.col("at") - order).groupBy("doc_id", "source_id", "shift", "run").agg(ends.alias("at"))
+              .select("doc_id", "source_id", "at", F.transform("at", lambda x: x - F.col("shift")).alias("source_at")))
+    more = _located(docs, chains).distinct()
+    covered = (more["doc_id"] == known["doc_id"]) & (more["start_word"] >= known["start_word"]) & (more["end_word"] <= known["end_word"])
+    return more.join(known, covered, "left_anti")
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """The passages of at least LEAST_WORDS words that documents (doc_id, text) repeat from another one.
 
     A row has doc_id, start_word and end_word (exclusive), the document
     source_id and its own bounds source_start and source_end, and the share of
     words that agree. The source is the document with the smallest doc_id that
-    has the same seeds; it gets no row for the passage itself, and every other
-    document is linked with it alone, so the rows grow with the repeats and not
-    with their pairs. Case is ignored in A-Z. Null and short texts and rows
+    has the same seeds, or else the same LEAST_WORDS words; it gets no row for
+    the passage itself, and every other document is linked with it alone, so
+    the rows grow with the repeats and not with their pairs. Edits may be
+    anywhere, but two texts share a seed for sure only where SEED_WORDS +
+    SPACING - 1 words in a row are equal: a passage with every sixth word
+    changed is not found, nor is an edited one whose parts earlier documents
+    hold. Case is ignored in A-Z. Null and short texts and rows
     without a doc_id have no passages; rows that repeat a doc_id are one
     document. An empty table gives an empty result; other columns are ignored.
     """
@@ -194,21 +263,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                .agg(F.collect_list(F.struct(F.col("source.doc_id").alias("source_id"), "at", F.col("source.at").alias("source_at")))
                     .alias("matches")))
     reach = lambda c: F.element_at(c, -1) - F.element_at(c, 1) + 2 * MARGIN >= LEAST_WORDS
-    chains = stored(matches.mapInArrow(_chain, "doc_id long, source_id long, at array<int>, source_at array<int>")
-                    .where(reach("at")).withColumn("chain", F.monotonically_increasing_id()))
+    chains = (matches.mapInArrow(_chain, "doc_id long, source_id long, at array<int>, source_at array<int>")
+              .where(reach("at")))
 
-    def side(doc: str, at: str) -> DataFrame:
-        return chains.select(F.col(doc).alias("doc_id"), "chain",
-                             F.greatest(F.element_at(at, 1) - MARGIN, F.lit(0)).alias("start"),
-                             (F.element_at(at, -1) + SEED_WORDS + MARGIN).alias("stop"))
-
-    wanted = side("doc_id", "at").withColumn("chain", F.col("chain") * 2).union(
-        side("source_id", "source_at").withColumn("chain", F.col("chain") * 2 + 1))
-    cut = stored(docs.join(wanted, "doc_id").select("chain", "start", "stop", "text").mapInArrow(_cut, "chain long, words binary"))
-    own = cut.where("chain % 2 = 0").select(F.expr("chain div 2").alias("chain"), "words")
-    other = cut.where("chain % 2 = 1").select(F.expr("chain div 2").alias("chain"), F.col("words").alias("source_words"))
-    return (chains.join(own, "chain").join(other, "chain").mapInArrow(
-        _align, "doc_id long, start_word int, end_word int, source_id long, source_start int, source_end int, similarity double"))
+    found = stored(_located(docs, chains))
+    return found.union(_shadowed(docs, seeds, first, found))
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:
