@@ -23,8 +23,8 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 #: Sketch size; the rank error is below 0.1 %.
 SKETCH_SIZE = 4096
-#: Smaller groups use the sketch of their language, or else of the whole table.
-LEAST_GROUP = 200
+#: With so many texts, a group's own quantiles weigh as much as those of its language, and a language's as the whole table's.
+EVEN_GROUP = 200
 #: How many interquartile ranges beyond the quartiles are still usual.
 REACH = 3.0
 #: The least distance of a rate from its median that can count as unusual.
@@ -96,6 +96,15 @@ def _rates(of: str) -> dict[str, Column]:
             "dup_lines": F.try_divide(count["n_dup_lines"] * SHINGLE_WORDS, count["n_words"])}
 
 
+def _blended(rate: str, rank: float) -> Column:
+    """The quantile of a group, its language and the whole table, each weighed by its size, so that no count flips a verdict."""
+    quantile = lambda sketch: F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(rank))
+    value = quantile(f"whole.{rate}")
+    for sketch, n in ((f"by_lang.{rate}", F.col("by_lang.n")), (rate, F.col("n"))):
+        value += (quantile(sketch) - value) * n / (n + EVEN_GROUP)
+    return value
+
+
 def usual_ranges(counts: DataFrame, of: str) -> DataFrame:
     """The range ``usual.<rate>.low`` to ``high`` of each rate for each ``usual.lang`` and ``usual.source``.
 
@@ -112,9 +121,7 @@ def usual_ranges(counts: DataFrame, of: str) -> DataFrame:
     found = own.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).crossJoin(F.broadcast(whole))
     ranges = []
     for rate, least in LEAST_DISTANCE.items():
-        sketch = (F.when(F.col("n") >= LEAST_GROUP, F.col(rate))
-                  .when(F.col("by_lang.n") >= LEAST_GROUP, F.col(f"by_lang.{rate}")).otherwise(F.col(f"whole.{rate}")))
-        low, mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+        low, mid, high = (_blended(rate, q) for q in (0.25, 0.5, 0.75))
         ranges.append(F.struct(F.least(low - REACH * (high - low), mid - least).alias("low"),
                                F.greatest(high + REACH * (high - low), mid + least).alias("high")).alias(rate))
     return stored(found.select(F.struct("lang", "source", *ranges).alias("usual")))
