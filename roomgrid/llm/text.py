@@ -13,6 +13,8 @@ SLICE_BYTES = 1 << 20
 SHINGLE_WORDS = 5
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes between search terms: ASCII except letters and digits.
+BETWEEN_TERMS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -77,8 +79,8 @@ def slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES)
         row = stop
 
 
-def words_of(column: pa.Array, lower: bool = False) -> Words:
-    """Words are runs of anything but ASCII white space; ``lower`` turns A-Z into a-z first."""
+def words_of(column: pa.Array, lower: bool = False, between: np.ndarray = _SPACE) -> Words:
+    """Words are runs of anything but the bytes ``between``, by default ASCII white space; ``lower`` turns A-Z into a-z first."""
     column = text_column(column)
     n = len(column)
     offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + n + 1].astype(np.int64)
@@ -87,7 +89,7 @@ def words_of(column: pa.Array, lower: bool = False) -> Words:
     offsets = offsets - offsets[0]
     if lower:
         data = _LOWER[data]
-    space = _SPACE[data]
+    space = between[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before, after = edge[:-1].copy(), edge[1:].copy()
