@@ -132,7 +132,7 @@ def cutoff(scores: DataFrame, wanted: int) -> tuple[int, int] | None:
     """Score and doc_id of row number ``wanted`` of ``scores`` (score, doc_id), highest scores and smallest doc_ids first."""
     rows, split, held = scores.select("score", "doc_id"), None, None
     while wanted > 0:
-        found = rows.mapInArrow(_medians(split), "side int, n long, rank long, doc_id long").collect()  # three rows a task at most
+        found = rows.mapInArrow(_medians(split), "side long, n long, rank long, doc_id long").collect()  # three rows a task at most
         before, same = (sum(r["n"] for r in found if r["side"] == at) for at in (-1, 0))
         side = -1 if wanted <= before else 0 if wanted <= before + same else 1
         if side == 0:

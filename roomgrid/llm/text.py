@@ -131,3 +131,21 @@ def windows(words: Words, size: int = SHINGLE_WORDS, short: bool = True) -> tupl
 def signed(x: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit values as the signed ones that Spark holds."""
     return x.view(np.int64)
+
+
+def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
+    """Each text's distinct windows of ``size`` lower-cased words, as hashes in order."""
+    found, bounds = windows(words_of(column, lower=True), size)
+    return [np.unique(found[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+
+
+def set_ids(sets: list[np.ndarray]) -> np.ndarray:
+    """A hash of each set as a whole, as a signed value; 0 for an empty one."""
+    salt = np.uint64(0x5851F42D4C957F2D)
+    return signed(np.array([mix(s ^ salt).sum(dtype=np.uint64) if len(s) else 0 for s in sets], np.uint64))
+
+
+def lists_of(values: list[np.ndarray]) -> pa.Array:
+    """Arrays of 64-bit values as one column of lists."""
+    bounds = np.cumsum([0, *map(len, values)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([np.zeros(0, np.int64), *map(signed, values)])))
