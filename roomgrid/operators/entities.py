@@ -7,9 +7,9 @@ no label is ever compared with every room:
   room names; the longest contained name (then the smallest) wins;
 * rank pairing: the i-th sorted label pairs with the i-th sorted room, with
   a distributed rank (no single-partition window);
-* fuzzy matching: candidates come from a prefix-filtered join on character
-  tokens, which provably keeps every pair able to reach the 0.6 cutoff, and
-  the exact similarity is computed on those pairs only.
+* fuzzy matching: candidates come from a join on sequences of characters,
+  which provably keeps every pair able to reach the cutoff, and the exact
+  similarity is computed on those pairs only.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from roomgrid.functions.similarity import ratio_udf
 
 FUZZY_CUTOFF = 0.6
+#: Characters in order that fuzzy candidates are joined on; longer sequences are rarer, but a text has more of them.
+SEQUENCE = 4
 
 
 def _substrings(text_col: str) -> F.Column:
@@ -105,53 +107,39 @@ def _chars(text: str) -> F.Column:
                   f"i -> substring({text}, i, 1)) ELSE array() END")
 
 
-def _char_tokens(df: DataFrame, id_col: str, text: str) -> DataFrame:
-    """One row per character occurrence: token = char and its occurrence number."""
-    chars = df.select(id_col, F.posexplode(_chars(text)).alias("_pos", "_ch"))
-    occ = F.row_number().over(Window.partitionBy(id_col, "_ch").orderBy("_pos"))
-    return chars.select(id_col, F.concat(F.col("_ch"), F.lit("\u0000"), occ.cast("string")).alias("_tok"))
+def _sequences(text: str) -> F.Column:
+    """All distinct runs of up to SEQUENCE characters that a string holds in order, with any others in between."""
+    return F.aggregate(_chars(text), F.array(F.lit("")), lambda found, c: F.array_distinct(F.concat(
+        found, F.transform(F.filter(found, lambda x: F.length(x) < SEQUENCE), lambda x: F.concat(x, c)))))
 
 
-def _prefix_tokens(tokens: DataFrame, lengths: DataFrame, freq: DataFrame, id_col: str) -> DataFrame:
-    """The first ``n - ceil(3n/7) + 1`` tokens of each string in global (frequency, token) order.
-
-    Any pair whose similarity can reach 0.6 shares at least ceil(3n/7) tokens
-    with the shorter side's length bound, so by the prefix-filtering lemma it
-    shares a token among these prefixes.
-    """
-    ordered = tokens.join(freq, "_tok").join(lengths, id_col)
-    keep = F.col("_len") - F.ceil(F.col("_len") * 3 / 7) + 1
-    rn = F.row_number().over(Window.partitionBy(id_col).orderBy("_freq", "_tok"))
-    return ordered.withColumn("_rn", rn).where(F.col("_rn") <= keep).select(id_col, "_tok")
-
-
-def match_fuzzy(labels: DataFrame, rooms: DataFrame, label: str = "label",
-                room: str = "room", cutoff: float = FUZZY_CUTOFF) -> DataFrame:
+def match_fuzzy(labels: DataFrame, rooms: DataFrame, label: str = "label", room: str = "room",
+                cutoff: float = FUZZY_CUTOFF, score_rest: bool = True) -> DataFrame:
     """Best room per distinct label: ``(label, room, score, matched)``.
 
     ``score`` is the best similarity over all rooms; ``room`` is the best
     scoring name (greatest name on ties) when ``score >= cutoff``, else the
-    label itself. Candidates for the cutoff come from the prefix-filtered
-    token join; labels left unmatched are scored against every room that
-    shares at least one character with them (rooms sharing none score 0).
+    label itself. A pair that reaches the cutoff has ``cutoff / 2`` of all its
+    characters in common, in the same order, so it meets by a sequence of as
+    many of them, up to SEQUENCE. Labels that match no room are scored against
+    every room that shares a character with them, unless ``score_rest`` is
+    false; they are left out then.
     """
     labs = labels.select(F.col(label).alias("label")).where(F.col("label").isNotNull()).distinct()
     names = rooms.select(F.col(room).alias("room")).where(F.col("room").isNotNull()).distinct()
-    lab_tok = _char_tokens(labs, "label", "label")
-    room_tok = _char_tokens(names, "room", "room")
-    freq = (lab_tok.select("_tok").unionByName(room_tok.select("_tok"))
-            .groupBy("_tok").agg(F.count(F.lit(1)).alias("_freq")))
-    lab_len = labs.select("label", F.length("label").alias("_len"))
-    room_len = names.select("room", F.length("room").alias("_len"))
-    lab_pre = _prefix_tokens(lab_tok, lab_len, freq, "label")
-    room_pre = _prefix_tokens(room_tok, room_len, freq, "room")
-    cand = lab_pre.join(room_pre, "_tok").select("label", "room").distinct()
-    la, lb = F.length("room"), F.length("label")
-    cand = cand.where(7 * F.least(la, lb) >= 3 * F.greatest(la, lb))
+    sizes = names.select(F.length("room").alias("size")).distinct()  # a row for each length that names have
+    needed = F.ceil(F.round((F.length("label") + F.col("size")) * (cutoff / 2), 9))
+    held = (labs.join(F.broadcast(sizes), F.least(F.length("label"), F.col("size")) >= needed)
+            .select("label", "size", F.explode(F.filter(_sequences("label"), lambda x: F.length(x) == F.least(needed, F.lit(SEQUENCE))))
+                    .alias("held")))
+    cand = held.join(names.select("room", F.length("room").alias("size"), F.explode(_sequences("room")).alias("held")),
+                     ["held", "size"]).select("label", "room").distinct()
     scored = cand.withColumn("score", ratio_udf(F.col("room"), F.col("label")))
     best = (scored.where(F.col("score") >= cutoff).groupBy("label")
             .agg(F.max(F.struct("score", "room")).alias("_b"))
-            .select("label", F.col("_b.room").alias("room"), F.col("_b.score").alias("score")))
+            .select("label", F.col("_b.room").alias("room"), F.col("_b.score").alias("score"), F.lit(True).alias("matched")))
+    if not score_rest:
+        return best
     rest = labs.join(best, "label", "left_anti")
     rest_chars = rest.select("label", F.explode(F.array_distinct(_chars("label"))).alias("_ch"))
     room_chars = names.select("room", F.explode(F.array_distinct(_chars("room"))).alias("_ch"))
@@ -161,5 +149,4 @@ def match_fuzzy(labels: DataFrame, rooms: DataFrame, label: str = "label",
     unmatched = (rest.join(near, "label", "left")
                  .select("label", F.col("label").alias("room"),
                          F.coalesce("score", F.lit(0.0)).alias("score")))
-    return (best.withColumn("matched", F.lit(True))
-            .unionByName(unmatched.withColumn("matched", F.lit(False))))
+    return best.unionByName(unmatched.withColumn("matched", F.lit(False)))

@@ -146,16 +146,16 @@ def clean_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_ventilation(spark: SparkSession, root: str) -> DataFrame:
-    """Gap-free 10-minute fan speeds per room with a unit; rooms without one get a single
-    row with ``has_unit`` false and NULL time and values."""
-    cleaned = clean_source(spark, root, "ventilatie").withColumn("has_unit", F.lit(True))
-    with_unit = room_readings(spark, root, "ventilatie", ()).select("room").distinct()
-    absent = (rooms(spark, root).join(with_unit, "room", "left_anti")
-              .select("room", F.lit(None).cast("timestamp_ntz").alias("ts"),
-                      F.lit(None).cast("double").alias("ventilatie_aanvoersnelheid"),
-                      F.lit(None).cast("double").alias("ventilatie_afvoersnelheid"),
-                      F.lit(False).alias("imputed"), F.lit(False).alias("has_unit")))
-    return cleaned.unionByName(absent)
+    """Gap-free 10-minute fan speeds per room, with ``has_unit``.
+
+    A room without cleaned rows gets a single one with NULL time and values:
+    it has no unit, or its unit never ran while all others did.
+    """
+    cleaned = cut_lineage(clean_source(spark, root, "ventilatie"))
+    with_unit = room_readings(spark, root, "ventilatie", ()).select("room").distinct().withColumn("has_unit", F.lit(True))
+    absent = (rooms(spark, root).join(cleaned.select("room").distinct(), "room", "left_anti").join(with_unit, "room", "left")
+              .select("room", F.coalesce("has_unit", F.lit(False)).alias("has_unit")))
+    return cleaned.withColumn("has_unit", F.lit(True)).unionByName(absent, allowMissingColumns=True)
 
 
 def common_window_grid(spark: SparkSession, root: str) -> DataFrame:

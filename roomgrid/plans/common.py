@@ -33,8 +33,7 @@ def window_rooms(spark: SparkSession, root: str, raw: DataFrame | None = None) -
     """
     ramen = raw if raw is not None else scan_readings(spark, root, "ramen", (), keep_texts=False)
     labels = ramen.select(F.lower(F.col("raam_id")).alias("label"))
-    return (match_fuzzy(labels, rooms(spark, root))
-            .where(F.col("matched")).select("label", "room"))
+    return match_fuzzy(labels, rooms(spark, root), score_rest=False).select("label", "room")
 
 
 def room_readings(spark: SparkSession, root: str, source: str,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roomgrid.operators import coverage, resample
 from roomgrid.operators.series import forward_fill
 from roomgrid.plans.cleaning import weather_grid
-from roomgrid.sources.tables import rooms, scan_readings
+from roomgrid.sources.tables import rooms, scan_readings, with_campaign
 
 MODELLED = ("rAirTemperature", "rHousingTemperature", "rGlobalRadiation", "rBrightnessEast", "bPrecipitation")
 
@@ -39,9 +39,10 @@ def share_weather(spark: SparkSession, root: str) -> DataFrame:
             .select("room", "ts", F.col("rAirTemperature").alias("weather_wsc11_rAirTemperature")))
 
 
-def last_observed(spark: SparkSession, root: str) -> DataFrame:
+def last_observed(spark: SparkSession, root: str, campaign: bool = False) -> DataFrame:
     """Latest measured outdoor air and housing temperature carried onto every weather bucket."""
-    rows = scan_readings(spark, root, "weather_wsc11", ("rAirTemperature", "rHousingTemperature"))
+    rows = scan_readings(spark, root, "weather_wsc11", ("rAirTemperature", "rHousingTemperature"),
+                         raw=with_campaign(spark, root, "weather_wsc11") if campaign else None)
     rows = resample.colocate(resample.with_bucket(rows), [])
     rows = resample.drop_copies(rows, [], ["rAirTemperature", "rHousingTemperature"], carry=("bucket",))
     buckets = resample.downsample(rows, [], {"rAirTemperature": "mean", "rHousingTemperature": "mean"})

@@ -138,29 +138,44 @@ def csv_schema(source: str) -> T.StructType:
     return T.StructType(fields)
 
 
+def _spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether some quoted text of a CSV export holds a line break: then a line has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headed CSV export as text and cast each declared column by its header name.
 
     A schema passed to the CSV reader binds by position, and its typed parsing
     turns flags such as ``1`` or ``t`` into NULL, so every column is read as a
-    string and converted here. Declared columns missing from the file become
-    NULL; undeclared columns are ignored.
+    string and converted here. Texts keep their white space, quotes and line
+    breaks; only empty ones and NaN become NULL. Declared columns missing from
+    the file become NULL; undeclared columns are ignored. Large files are read
+    in pieces, unless a quoted text spans lines.
     """
-    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    text = (spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
+            .option("multiLine", _spans_lines(spark, path)).csv(path))
     present = set(text.columns)
     cols = []
     for fld in schema.fields:
         if fld.name not in present:
             cols.append(F.lit(None).cast(fld.dataType).alias(fld.name))
             continue
-        raw = F.trim(F.col(fld.name))
-        if isinstance(fld.dataType, T.BooleanType):
-            low = F.lower(raw)
+        raw = F.nullif(F.col(f"`{fld.name}`"), F.lit(""))
+        bare = F.trim(raw)
+        if isinstance(fld.dataType, T.StringType):
+            value = raw
+        elif isinstance(fld.dataType, T.BooleanType):
+            low = F.lower(bare)
             value = (F.when(low.isin("1", "t", "true", "1.0"), F.lit(True))
                      .when(low.isin("0", "f", "false", "0.0"), F.lit(False)))
         elif isinstance(fld.dataType, (T.LongType, T.IntegerType, T.ByteType, T.ShortType)):
-            value = F.coalesce(raw.try_cast(fld.dataType), raw.try_cast("double").try_cast(fld.dataType))
+            value = F.coalesce(bare.try_cast(fld.dataType), bare.try_cast("double").try_cast(fld.dataType))
+        elif isinstance(fld.dataType, (T.FloatType, T.DoubleType)):
+            value = bare.try_cast(fld.dataType)
+            value = F.when(~F.isnan(value), value)
         else:
-            value = raw.try_cast(fld.dataType)
+            value = bare.try_cast(fld.dataType)
         cols.append(value.alias(fld.name))
     return text.select(*cols)

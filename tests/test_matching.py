@@ -44,6 +44,16 @@ def test_fuzzy_handles_odd_labels(spark):
     assert got == want
 
 
+def test_fuzzy_on_a_campus_of_many_rooms(spark):
+    """Made-up rooms and ids: equal to brute force over all pairs, ties included, at a few candidates per id."""
+    names = [f"{wing}{k:03d}" for wing in ("f", "g", "hb") for k in range(0, 1000, 3)]
+    ids = [f"{p}{n}{e}" for n in names[::37] for p, e in (("d_", "_1"), ("raam_", "_2"), ("", ""), (" ", "x"), ("", "0"))] + ["f12", "1", "g"]
+    labels, room_df = (spark.createDataFrame([(v,) for v in values], f"{c} string") for values, c in ((ids, "label"), (names, "room")))
+    got = {r.label: (r.room, round(r.score, 9)) for r in match_fuzzy(labels, room_df, score_rest=False).collect()}
+    want = {i: brute_fuzzy(i, names) for i in ids}
+    assert got == {i: (n, round(s, 9)) for i, (n, s) in want.items() if s >= 0.6}
+
+
 @pytest.mark.parametrize("table", ["lokalen_klimaat", "lokalen_radiatoren", "lokalen_ventilatie",
                                    "lokalen_personentellers"])
 def test_containment_matches_brute_force(spark, table):
