@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomgrid.llm.storage import stored
+from roomgrid.llm.storage import release, stored
 
 
 def _sum_of(edges: DataFrame) -> tuple:
@@ -32,8 +32,9 @@ def components(edges: DataFrame) -> DataFrame:
                   .select(F.col("other").alias("high"), F.col("least").alias("low")).distinct())
         lowest = larger.groupBy("high").agg(F.min("low").alias("least"))
         smaller = larger.join(lowest, "high")
-        links = stored(smaller.where("low <> least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+        old, links = links, stored(smaller.where("low <> least").select(F.col("low").alias("high"), F.col("least").alias("low"))
                        .union(lowest.select("high", F.col("least").alias("low"))).distinct())
+        release(old)
         after = _sum_of(links)
         if after == before:
             break

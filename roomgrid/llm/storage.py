@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     base = shared_checkpoint_dir(spark)
     if not base:
-        if not spark.sparkContext.master.startswith("local["):
+        if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
         base = shared_checkpoint_dir(spark)
@@ -34,7 +34,17 @@ def stored(df: DataFrame) -> DataFrame:
     """
     path = shared_folder(df.sparkSession)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.stored_at = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete what ``stored`` wrote for these tables, once all that was read from them is stored itself."""
+    for table in tables:
+        session, path = table.sparkSession, table.stored_at
+        folder = session._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(session._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def free_name(df: DataFrame, wanted: str) -> str:
