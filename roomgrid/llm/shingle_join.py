@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomgrid.llm.components import components
-from roomgrid.llm.storage import stored
+from roomgrid.llm.storage import beside, release, stored
 from roomgrid.llm.text import lists_of, mix, set_ids, shingle_sets, signed, slices
 
 WORDS = 3
@@ -30,6 +30,9 @@ RARE = 32
 TOGETHER = 2
 #: Tokens of a set for each class of frequent ones.
 PER_CLASS = 16
+#: The largest group that is compared within one task.
+GROUP_SETS = 5000
+GROUP_TOKENS = 1_000_000
 
 
 def spare(n: int) -> int:
@@ -58,12 +61,12 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """node, text -> node and shingles of the texts whose set is ``node``"""
+    """doc_id, text, set_id -> doc_id as node, and the shingles of texts with that set"""
     for batch in batches:
         for part in slices(batch):
             sets = shingle_sets(part.column("text"), WORDS)
-            same = set_ids(sets) == part.column("node").to_numpy()
-            yield pa.RecordBatch.from_arrays([part.column("node").filter(pa.array(same)), lists_of([s for s, own in zip(sets, same) if own])],
+            same = set_ids(sets) == part.column("set_id").to_numpy()
+            yield pa.RecordBatch.from_arrays([part.column("doc_id").filter(pa.array(same)), lists_of([s for s, own in zip(sets, same) if own])],
                                              names=["node", "shingles"])
 
 
@@ -113,19 +116,19 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*rows.columns, key, before], names=["node", "n", "own", "key", "before"])
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """The sets (set_id, n_shingles, doc_id, sample) that may have a similar one.
+def _candidates(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """doc_id and set_id of the sets that may have a similar one.
 
-    Of the sampled tokens, a set must share as many with others as any similar
-    set guarantees. This drops most texts that merely quote another, before
-    their tokens are counted.
+    ``rows`` has the sample of every document, ``sets`` one document for each
+    set. Of the sampled tokens, a set must share as many with others as any
+    similar set guarantees. This drops most texts that merely quote another,
+    before their tokens are counted.
     """
-    tokens = stored(sets.select("set_id", F.explode("sample").alias("token")))
+    tokens = rows.join(sets, ["doc_id", "set_id"]).select("doc_id", "n_shingles", F.explode("sample").alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("uses")).where("uses > 1").select("token")
     least = f"({PERCENT} * n_shingles + 99) div 100"
-    enough = (tokens.join(shared, "token").groupBy("set_id").agg(F.count("*").alias("shared")).join(sets.drop("sample"), "set_id")
-              .where(f"shared >= {least} * {100 - PERCENT} div 100 div 2 + 1"))
-    return enough.select(F.col("set_id").alias("node"), "doc_id")
+    return (tokens.join(shared, "token").groupBy("doc_id", "n_shingles").agg(F.count("*").alias("shared"))
+            .where(f"shared >= {least} * {100 - PERCENT} div 100 div 2 + 1").select("doc_id").join(sets, "doc_id"))
 
 
 def similar_pairs(pairs: DataFrame, full: DataFrame) -> DataFrame:
@@ -136,16 +139,40 @@ def similar_pairs(pairs: DataFrame, full: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
+def connected(table: pa.Table) -> pa.Table:
+    """The sets of one group (node, shingles) -> links that connect all similar ones, at most one for each set."""
+    ids, lists = table.column("node").to_numpy(), table.column("shingles").combine_chunks()
+    sizes = lists.value_lengths().to_numpy().astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    tokens = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1]
+    has, open_, a, b = np.zeros(tokens.max() + 1, bool), np.ones(len(ids), bool), [], []
+    for root in range(len(ids)):
+        reached = [root] if open_[root] else []
+        open_[root] = False
+        while reached and open_.any():
+            at = reached.pop()
+            has[:] = False
+            has[tokens[starts[at]:starts[at] + sizes[at]]] = True
+            shared = np.add.reduceat(has[tokens], starts, dtype=np.int64)
+            linked = np.flatnonzero(open_ & (100 * shared >= PERCENT * (sizes + sizes[at] - shared)))
+            open_[linked] = False
+            reached += linked.tolist()
+            a += ids[linked].tolist()
+            b += [int(ids[root])] * len(linked)
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
 def linked_sets(full: DataFrame) -> DataFrame:
     """Links (a, b) that connect all similar sets of ``full`` (node, shingles).
 
     Sets with a common key are first compared with the most central of them,
-    the one with the fewest tokens of its own. Only those that are not
-    connected by then are compared with each other.
+    the one with the fewest tokens of its own. Those that are not connected by
+    then are compared within one task for each group that still meets, or in
+    pairs by their keys where a group is too large for that.
     """
     each = full.select("node", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
     uses = each.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
-    ordered = (each.join(uses, "shingle").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("common"))
+    ordered = (each.join(uses, "shingle").groupBy("node", "n").agg(F.sort_array(F.collect_set(F.struct("uses", "shingle"))).alias("common"))
                .withColumn("own", F.col("n") - F.size("common"))
                .withColumn("open", F.expr(f"n * {100 - PERCENT} div 100 + 1 - own")).where("open > 0")
                .select("node", "n", "own", F.expr(f"slice(common, 1, int(open + (n div {PER_CLASS} + 1) * {TOGETHER - 1}))").alias("common")))
@@ -157,13 +184,23 @@ def linked_sets(full: DataFrame) -> DataFrame:
                                 .select(F.col("node").alias("a"), F.col("centre.node").alias("b")).distinct(), full))
     parts = stored(components(near).withColumnRenamed("component", "part"))
     apart = held.select("key", "node", "n", "before").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
-    split = apart.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
+    split = (apart.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min("node").alias("first"))
+             .where("low < high").select("key", "first"))
     rest = stored(apart.join(split, "key"))
-    other = rest.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "before", "part")])
-    pairs = (rest.join(other, "key").where(f"part <> other_part AND n <= other_n AND 100 * n >= {PERCENT} * other_n")
+    grouped = stored(components(rest.select(F.col("node").alias("a"), F.col("first").alias("b"))).join(
+        full.select("node", F.size("shingles").alias("tokens")), "node"))
+    fits = grouped.groupBy("component").agg(((F.count("*") <= GROUP_SETS) & (F.sum("tokens") <= GROUP_TOKENS)).alias("fits"))
+    grouped = stored(grouped.join(fits, "component").select("node", "component", "fits"))
+    links = near.union(full.join(grouped.where("fits"), "node").select("component", "node", "shingles")
+                       .groupBy("component").applyInArrow(connected, "a long, b long"))
+    large = rest.join(grouped.where("NOT fits").select("node"), "node")
+    if large.isEmpty():
+        return links
+    other = large.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "before", "part")])
+    pairs = (large.join(other, "key").where(f"part <> other_part AND n <= other_n AND 100 * n >= {PERCENT} * other_n")
              .where(close("other_n", "other_before"))
              .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
-    return near.union(similar_pairs(pairs, full))
+    return links.union(similar_pairs(pairs, full))
 
 
 def shingle_components(docs: DataFrame) -> DataFrame:
@@ -174,23 +211,23 @@ def shingle_components(docs: DataFrame) -> DataFrame:
     ``component_id`` is the smallest doc_id reachable over links. Words are
     lower-cased in A-Z only, and texts of any length count as a whole. Null,
     empty and wordless texts have an empty set and link with nothing. Rows that
-    repeat a doc_id get their own text's component; one without a doc_id has
-    that of its text, or null. An empty table gives an empty result; other
-    columns are ignored.
+    repeat a doc_id are one document; if their texts differ, it has the links of
+    one of them. Rows without a doc_id link with nothing. An empty table gives
+    an empty result; other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
     rows = stored(docs.mapInArrow(_sets, "doc_id long, n_shingles long, set_id long, sample array<long>"))
-    sets = stored(rows.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sample").alias("sample")))
-    full = stored(docs.join(_candidates(sets), "doc_id").select("node", "text").mapInArrow(_full_sets, "node long, shingles array<long>")
-                  .dropDuplicates(["node"]))
-    found = stored(components(linked_sets(full)).withColumnRenamed("node", "set_id"))
-    lowest = found.join(sets.select("set_id", "doc_id"), "set_id").groupBy("component").agg(F.min("doc_id").alias("lowest"))
-    named = found.join(lowest, "component").select("set_id", "lowest")
-    whole = sets.select("set_id", F.col("doc_id").alias("own")).join(named, "set_id", "left").select(
-        "set_id", F.coalesce("lowest", "own").alias("component_id"))
-    return (rows.withColumn("set_id", F.expr("if(n_shingles > 0, set_id, NULL)")).join(whole, "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    of_set = stored(rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first")))
+    sets = of_set.groupBy(F.col("first").alias("doc_id")).agg(F.min("set_id").alias("set_id"))
+    chosen = stored(_candidates(rows, sets))
+    plain = stored(rows.select("doc_id", "n_shingles", F.expr("if(n_shingles > 0 AND doc_id IS NOT NULL, set_id, NULL)").alias("set_id")))
+    release(rows)
+    full = stored(beside(docs, chosen, "doc_id").mapInArrow(_full_sets, "node long, shingles array<long>"))
+    links = stored(linked_sets(full))
+    release(full, chosen)
+    found = components(links).select(F.col("node").alias("first"), F.col("component").alias("component_id"))
+    return (plain.join(of_set.join(found, "first", "left"), "set_id", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "first", "doc_id").alias("component_id")))
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:
