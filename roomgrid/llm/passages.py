@@ -27,6 +27,8 @@ SPACING = 16
 GAP_COST = 0.1
 LEAST_WORDS = 50
 LEAST_SIMILARITY = 0.75
+#: Stretches of one text that are cut out at a time.
+CUTS = 1000
 #: Words beyond the outer seeds that are looked at for the passage's bounds.
 MARGIN = SEED_WORDS + SPACING + 2
 
@@ -118,14 +120,19 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """chain, start, stop, text -> chain and the hashes of the text's words from start to stop"""
+    """cuts, text -> for each cut its chain and side, and the hashes of the text's words from start to stop"""
     for batch in batches:
         for part in slices(batch):
             words = words_of(part.column("text"), lower=True)
             hashes = (words.hashes() >> np.uint64(32)).astype(np.uint32)
-            cut = [hashes[min(f + a, e):min(f + b, e)].tobytes() for f, e, a, b in zip(
-                words.first[:-1], words.first[1:], part.column("start").to_pylist(), part.column("stop").to_pylist())]
-            yield pa.RecordBatch.from_arrays([part.column("chain"), pa.array(cut, pa.binary())], names=["chain", "words"])
+            cuts = part.column("cuts").flatten()
+            texts = np.repeat(np.arange(part.num_rows), part.column("cuts").value_lengths().to_numpy())
+            first, last = words.first[texts], words.first[texts + 1]
+            start, stop = (np.minimum(first + cuts.field(c).to_numpy(), last).tolist() for c in ("start", "stop"))
+            for at in range(0, len(start), CUTS):
+                some = [hashes[a:b].tobytes() for a, b in zip(start[at:at + CUTS], stop[at:at + CUTS])]
+                yield pa.RecordBatch.from_arrays([*(cuts.field(c)[at:at + CUTS] for c in ("chain", "own")), pa.array(some, pa.binary())],
+                                                 names=["chain", "own", "words"])
 
 
 def _common(a: np.ndarray, b: np.ndarray) -> int:
@@ -179,17 +186,20 @@ def _located(docs: DataFrame, chains: DataFrame) -> DataFrame:
     """The passages along ``chains`` (doc_id, source_id, at, source_at), as far as they are long and similar enough."""
     chains = stored(chains.withColumn("chain", F.monotonically_increasing_id()))
 
-    def side(doc: str, at: str) -> DataFrame:
-        return chains.select(F.col(doc).alias("doc_id"), "chain",
-                             F.greatest(F.element_at(at, 1) - MARGIN, F.lit(0)).alias("start"),
-                             (F.element_at(at, -1) + SEED_WORDS + MARGIN).alias("stop"))
-
-    wanted = side("doc_id", "at").withColumn("chain", F.col("chain") * 2).union(
-        side("source_id", "source_at").withColumn("chain", F.col("chain") * 2 + 1))
-    cut = stored(docs.join(wanted, "doc_id").select("chain", "start", "stop", "text").mapInArrow(_cut, "chain long, words binary"))
-    own = cut.where("chain % 2 = 0").select(F.expr("chain div 2").alias("chain"), "words")
-    other = cut.where("chain % 2 = 1").select(F.expr("chain div 2").alias("chain"), F.col("words").alias("source_words"))
-    return (chains.join(own, "chain").join(other, "chain").mapInArrow(
+    def side(doc: str, at: str, own: bool) -> DataFrame:
+        return chains.select(F.col(doc).alias("doc_id"), F.struct(
+            "chain", F.lit(own).alias("own"), F.greatest(F.element_at(at, 1) - MARGIN, F.lit(0)).alias("start"),
+            (F.element_at(at, -1) + SEED_WORDS + MARGIN).alias("stop")).alias("cut"))
+
+    # each text is read once for all its cuts, a much-copied one once for every CUTS
+    wanted = side("doc_id", "at", True).union(side("source_id", "source_at", False))
+    often = wanted.groupBy("doc_id").agg(F.ceil(F.count("*") / CUTS).alias("pieces")).where("pieces > 1")
+    piece = F.pmod(F.xxhash64("cut.chain"), F.coalesce("pieces", F.lit(1)))
+    cuts = wanted.join(often, "doc_id", "left").groupBy("doc_id", piece.alias("piece")).agg(F.collect_list("cut").alias("cuts"))
+    cut = docs.join(cuts, "doc_id").select("cuts", "text").mapInArrow(_cut, "chain long, own boolean, words binary")
+    both = cut.groupBy("chain").agg(*[F.any_value(F.when(own, F.col("words")), F.lit(True)).alias(name)
+                                      for own, name in ((F.col("own"), "words"), (~F.col("own"), "source_words"))])
+    return (chains.join(both, "chain").mapInArrow(
         _align, "doc_id long, start_word int, end_word int, source_id long, source_start int, source_end int, similarity double"))
 
 
@@ -229,9 +239,10 @@ def _shadowed(docs: DataFrame, seeds: DataFrame, first: DataFrame, found: DataFr
                      .where("source.doc_id < last"))
     matches = (held.join(holders, "stretch").where("doc_id <> source.doc_id")
                .select("doc_id", F.col("source.doc_id").alias("source_id"), "at", (F.col("at") - F.col("source.at")).alias("shift")))
-    order = F.row_number().over(Window.partitionBy("doc_id", "source_id", "shift").orderBy("at"))
+    in_line = Window.partitionBy("doc_id", "source_id", "shift").orderBy("at")
+    opens = F.coalesce(F.col("at") - F.lag("at").over(in_line) > LEAST_WORDS, F.lit(True))
     ends = F.array(F.min("at"), F.max("at") + (LEAST_WORDS - SEED_WORDS))
-    chains = (matches.withColumn("run", F.col("at") - order).groupBy("doc_id", "source_id", "shift", "run").agg(ends.alias("at"))
+    chains = (matches.withColumn("opens", opens).withColumn("run", F.count_if("opens").over(in_line)).groupBy("doc_id", "source_id", "shift", "run").agg(ends.alias("at"))
               .select("doc_id", "source_id", "at", F.transform("at", lambda x: x - F.col("shift")).alias("source_at")))
     more = _located(docs, chains).distinct()
     covered = (more["doc_id"] == known["doc_id"]) & (more["start_word"] >= known["start_word"]) & (more["end_word"] <= known["end_word"])
