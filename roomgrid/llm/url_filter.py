@@ -24,6 +24,8 @@ TREES = 12
 DEPTH = 3
 #: Labelled addresses that the overall share of blocked ones counts for in a suffix's own share.
 PRIOR_ROWS = 20
+#: A labelled address gets its suffix's statistics from the other folds, so that they never hold its own label.
+FOLDS = 5
 FEATURES = ("url_length", "host_length", "depth", "labels", "hyphens", "digit_ratio", "path_digits", "entropy",
             "parameters", "fragment", "secure", "suffix_share", "suffix_rows")
 
@@ -88,18 +90,24 @@ def judged_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str
     rows = pages.select("page_id", "url", host_of(url).alias("host"), path_of(url).alias("path"))
     rows = rows.withColumn("fitting", fitting_rule(F.col("host"), F.col("path"), rules))
     known = stored(_lexical(labelled.where("url IS NOT NULL AND blocked IS NOT NULL").select(
-        "url", F.col("blocked").cast("double").alias("label"), host_of(url).alias("host"), path_of(url).alias("path"))))
+        "url", F.col("blocked").cast("double").alias("label"), F.pmod(F.xxhash64("url"), F.lit(FOLDS)).cast("int").alias("fold"), host_of(url).alias("host"), path_of(url).alias("path"))))
     n, blocked = known.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     verdict = F.lit("allow")
     if 0 < blocked < n:
-        share = (F.sum("label") + PRIOR_ROWS * blocked / n) / (F.count("*") + PRIOR_ROWS)
-        suffixes = stored(known.groupBy("suffix").agg(share.alias("suffix_share"), F.count("*").cast("double").alias("suffix_rows")))
-        full = lambda df: beside(df, suffixes, "suffix", "left").fillna({"suffix_share": blocked / n, "suffix_rows": 0.0})
+        by_fold = lambda value: F.array(*[F.sum(F.when(F.col("fold") == k, value).otherwise(0.0)) for k in range(FOLDS)])
+        suffixes = stored(known.groupBy("suffix").agg(by_fold(F.col("label")).alias("of_blocked"), by_fold(F.lit(1.0)).alias("of_rows")))
+
+        def full(df: DataFrame) -> DataFrame:
+            others = lambda c: F.coalesce(F.aggregate(c, F.lit(0.0), lambda s, x: s + x) - F.coalesce(F.get(c, F.col("fold")), F.lit(0.0)), F.lit(0.0))
+            share = (others(F.col("of_blocked")) + PRIOR_ROWS * blocked / n) / (F.col("suffix_rows") + PRIOR_ROWS)
+            return (beside(df, suffixes, "suffix", "left").withColumn("suffix_rows", others(F.col("of_rows")))
+                    .withColumn("suffix_share", share))
+
         vector = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
         part = F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < 1_000_000 * min(1.0, TRAINING_ROWS / n)
         trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(
             vector.transform(full(known.where(part))).select("features", "label"))
-        rows = trees.transform(vector.transform(full(_lexical(rows))))
+        rows = trees.transform(vector.transform(full(_lexical(rows).withColumn("fold", F.lit(-1)))))
         verdict = F.when(F.col("prediction") == 1, "block").otherwise("allow")
     return rows.select("page_id", "host", "path", "fitting.rule", F.coalesce("fitting.verdict", verdict).alias("verdict"))
 
