@@ -68,7 +68,7 @@ def _search(largest: float, nearest: int, table: pa.Table) -> pa.Table:
                         later.append(q)
                         continue
                     near = near[own[near] != query_ids[q]]
-                    scores = vectors[near] @ queries[q]
+                    scores = (vectors[near] * queries[q]).sum(axis=1)  # in one order for all, so that equal vectors tie
                     best = np.lexsort((own[near], -scores))[:nearest]
                     found.append((np.full(len(best), query_ids[q]), own[near][best], scores[best]))
             open_, half = np.array(later, int), half * WIDENING

@@ -70,3 +70,15 @@ def test_rules_come_first_and_trees_judge_the_rest(spark):
     right = sum(r.verdict == ("block" if k < 2000 else "allow") for k, r in got.items() if k >= 1000)
     assert right >= 76
     assert url_filter.judged_urls(pages.limit(0), labelled.limit(0)).count() == 0
+
+
+def test_trees_judge_hosts_they_never_saw(spark):
+    """Made-up addresses on distinct hosts; one in twenty is made to look like the other kind."""
+    def address(k):
+        bad = k % 2 == 1
+        looks_bad = bad != (k % 20 < 1 or k % 20 == 7)
+        return (f"http://win-{k}-{k * 7}.host{k}.net/buy/{k}/{k}?a=1&b=2&c={k}" if looks_bad else f"https://paper{k}.org.uk/story/{'abcdefgh'[k % 8]}"), bad
+    labelled = spark.createDataFrame([(u, int(b)) for u, b in map(address, range(1000))], "url string, blocked int")
+    asked = [(k, address(k)[0]) for k in range(1000, 2000) if k % 20 not in (0, 7)]
+    got = url_filter.judged_urls(spark.createDataFrame(asked, "page_id long, url string"), labelled, rules=()).collect()
+    assert sum((r.verdict == "block") == address(r.page_id)[1] for r in got) >= 0.9 * len(got)
