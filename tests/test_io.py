@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from roomgrid.plans import audits, cleaning, occupancy
+from roomgrid.sources.exports import declared_schemas, import_export
 from roomgrid.sources.tables import csv_schema, read_csv_by_name
 
 
@@ -69,3 +70,17 @@ def test_written_tables_keep_their_place_across_sessions(tmp_path):
     said = [subprocess.run([sys.executable, "-c", code, str(tmp_path)], capture_output=True, text=True,
                            env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)}).stdout.split("AT ")[1].split() for _ in range(2)]
     assert said[0] == said[1] and said[0][0] != said[0][1]
+
+
+def test_a_pipeline_runs_from_an_imported_export(spark, duck, tmp_path):
+    root, names = data_root("odd"), ("personentellers", "lokalen_personentellers", "lokalen")
+    for name in names:
+        duck(root).execute(f"COPY {name} TO '{tmp_path}/{name}.csv' (HEADER)")
+    schemas = {name: declared_schemas()[name] for name in names}
+    profile = {(r.table_name, r.column_name): r for r in import_export(spark, str(tmp_path), f"{tmp_path}/landed", schemas).collect()}
+    rows, first, last = duck(root).execute("SELECT count(*), min(id), max(id) FROM personentellers").fetchall()[0]
+    found = profile["personentellers", "id"]
+    assert (found.rows, found.filled, found.smallest, found.largest) == (rows, rows, first, last)
+    got, want = (cleaning.impute_mean(spark, r) for r in (f"{tmp_path}/landed", root))
+    near = lambda df: sorted(tuple(round(v, 3) if isinstance(v, float) else str(v) for v in r) for r in df.collect())
+    assert near(got) == near(want) and got.count() > 0
