@@ -65,6 +65,8 @@ def _rounded(con, relation, digits):
         q = f'"{name}"'
         if typ in ("DOUBLE", "FLOAT", "REAL"):
             out.append(f"CASE WHEN isnan({q}) THEN NULL ELSE round({q}, {digits}) END AS {q}")
+        elif typ in ("DOUBLE[]", "FLOAT[]"):
+            out.append(f"list_transform({q}, lambda x: round(x, {digits})) AS {q}")
         elif typ.startswith("TIMESTAMP WITH TIME ZONE"):
             out.append(f"timezone('UTC', {q}) AS {q}")
         else:

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from conftest import assert_same, data_root
-from roomgrid.plans import audits, cleaning, features, windows
+from roomgrid.plans import audits, cleaning, devices, features, windows
 
 ROOTS = [r for r in ("sf0.001", "sf0.01", "odd") if os.path.isdir(data_root(r))]
 
@@ -44,8 +44,9 @@ def mapped(duck):
     (features.source_presence, features.SOURCE_PRESENCE_SQL),
     (features.cross_source_window, features.CROSS_SOURCE_WINDOW_SQL),
     (features.source_windows, features.SOURCE_WINDOWS_SQL),
+    (devices.device_report, devices.DEVICE_REPORT_SQL),
 ], ids=["fuse_max", "downsample_max", "impute_mode", "clean_windows", "align_sources", "source_presence",
-        "cross_source_window", "source_windows"])
+        "cross_source_window", "source_windows", "device_report"])
 def test_window_job_matches_sql(spark, mapped, root, job, sql):
     path = data_root(root)
     assert_same(job(spark, path), mapped(path), sql)
