@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from roomgrid.llm.storage import release, stored
 
 
-def _sum_of(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(high, low))"),
-                           F.expr("sum(xxhash64(low, high) % 1000003)")).first())
+def _settled(links: DataFrame) -> bool:
+    """Whether each node has at most one smaller neighbour, and then no larger one."""
+    ends = F.explode(F.array(F.struct(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                             F.struct(F.col("low").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))))
+    return (links.select(ends.alias("end")).groupBy("end.node").agg(F.sum("end.up").alias("up"), F.sum("end.down").alias("down"))
+            .where("up > 1 OR up > 0 AND down > 0").isEmpty())
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -23,8 +26,7 @@ def components(edges: DataFrame) -> DataFrame:
     """
     links = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
                    .distinct())
-    before = _sum_of(links)
-    while before[0]:
+    while not _settled(links):
         both = links.select(F.col("high").alias("hub"), F.col("low").alias("other")).union(
             links.select(F.col("low").alias("hub"), F.col("high").alias("other")))
         least = both.groupBy("hub").agg(F.least("hub", F.min("other")).alias("least"))
@@ -35,9 +37,5 @@ def components(edges: DataFrame) -> DataFrame:
         old, links = links, stored(smaller.where("low <> least").select(F.col("low").alias("high"), F.col("least").alias("low"))
                        .union(lowest.select("high", F.col("least").alias("low"))).distinct())
         release(old)
-        after = _sum_of(links)
-        if after == before:
-            break
-        before = after
     return links.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
         links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())

@@ -124,7 +124,8 @@ def _candidates(rows: DataFrame, sets: DataFrame) -> DataFrame:
     similar set guarantees. This drops most texts that merely quote another,
     before their tokens are counted.
     """
-    tokens = rows.join(sets, ["doc_id", "set_id"]).select("doc_id", "n_shingles", F.explode("sample").alias("token"))
+    tokens = (rows.join(sets, ["doc_id", "set_id"]).select("doc_id", "n_shingles", F.explode("sample").alias("token"))
+              .repartition("token"))  # once for the counts and the join
     shared = tokens.groupBy("token").agg(F.count("*").alias("uses")).where("uses > 1").select("token")
     least = f"({PERCENT} * n_shingles + 99) div 100"
     return (tokens.join(shared, "token").groupBy("doc_id", "n_shingles").agg(F.count("*").alias("shared"))
@@ -182,7 +183,8 @@ def linked_sets(full: DataFrame) -> DataFrame:
     close = lambda n, before: F.expr(f"{100 + PERCENT} * (before + {before}) <= {100 - PERCENT} * (n + {n})")
     near = stored(similar_pairs(held.where("node <> centre.node").where(close("centre.n", "centre.before"))
                                 .select(F.col("node").alias("a"), F.col("centre.node").alias("b")).distinct(), full))
-    parts = stored(components(near).withColumnRenamed("component", "part"))
+    # sets that are similar to the same one belong together
+    parts = near.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("part"))
     apart = held.select("key", "node", "n", "before").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
     split = (apart.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min("node").alias("first"))
              .where("low < high").select("key", "first"))
