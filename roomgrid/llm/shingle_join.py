@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomgrid.llm.components import components
-from roomgrid.llm.storage import beside, release, stored
+from roomgrid.llm.storage import beside, free_shuffles, release, stored
 from roomgrid.llm.text import lists_of, mix, set_ids, shingle_sets, signed, slices
 
 WORDS = 3
@@ -124,8 +124,7 @@ def _candidates(rows: DataFrame, sets: DataFrame) -> DataFrame:
     similar set guarantees. This drops most texts that merely quote another,
     before their tokens are counted.
     """
-    tokens = (rows.join(sets, ["doc_id", "set_id"]).select("doc_id", "n_shingles", F.explode("sample").alias("token"))
-              .repartition("token"))  # once for the counts and the join
+    tokens = rows.join(sets, ["doc_id", "set_id"]).select("doc_id", "n_shingles", F.explode("sample").alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("uses")).where("uses > 1").select("token")
     least = f"({PERCENT} * n_shingles + 99) div 100"
     return (tokens.join(shared, "token").groupBy("doc_id", "n_shingles").agg(F.count("*").alias("shared"))
@@ -172,14 +171,17 @@ def linked_sets(full: DataFrame) -> DataFrame:
     pairs by their keys where a group is too large for that.
     """
     each = full.select("node", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
-    uses = each.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
+    uses = stored(each.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1"))
+    free_shuffles(full.sparkSession)
     ordered = (each.join(uses, "shingle").groupBy("node", "n").agg(F.sort_array(F.collect_set(F.struct("uses", "shingle"))).alias("common"))
                .withColumn("own", F.col("n") - F.size("common"))
                .withColumn("open", F.expr(f"n * {100 - PERCENT} div 100 + 1 - own")).where("open > 0")
                .select("node", "n", "own", F.expr(f"slice(common, 1, int(open + (n div {PER_CLASS} + 1) * {TOGETHER - 1}))").alias("common")))
     keyed = stored(ordered.mapInArrow(_keys, "node long, n long, own long, key long, before long"))
+    free_shuffles(full.sparkSession)
     groups = keyed.groupBy("key").agg(F.min(F.struct("own", "node", "n", "before")).alias("centre"), F.count("*").alias("sets")).where("sets > 1")
     held = stored(keyed.join(groups, "key").select("key", "node", "n", "before", "centre"))
+    release(keyed, uses)
     close = lambda n, before: F.expr(f"{100 + PERCENT} * (before + {before}) <= {100 - PERCENT} * (n + {n})")
     near = stored(similar_pairs(held.where("node <> centre.node").where(close("centre.n", "centre.before"))
                                 .select(F.col("node").alias("a"), F.col("centre.node").alias("b")).distinct(), full))
@@ -189,6 +191,7 @@ def linked_sets(full: DataFrame) -> DataFrame:
     split = (apart.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min("node").alias("first"))
              .where("low < high").select("key", "first"))
     rest = stored(apart.join(split, "key"))
+    release(held)
     grouped = stored(components(rest.select(F.col("node").alias("a"), F.col("first").alias("b"))).join(
         full.select("node", F.size("shingles").alias("tokens")), "node"))
     fits = grouped.groupBy("component").agg(((F.count("*") <= GROUP_SETS) & (F.sum("tokens") <= GROUP_TOKENS)).alias("fits"))
@@ -224,6 +227,7 @@ def shingle_components(docs: DataFrame) -> DataFrame:
     chosen = stored(_candidates(rows, sets))
     plain = stored(rows.select("doc_id", "n_shingles", F.expr("if(n_shingles > 0 AND doc_id IS NOT NULL, set_id, NULL)").alias("set_id")))
     release(rows)
+    free_shuffles(docs.sparkSession)
     full = stored(beside(docs, chosen, "doc_id").mapInArrow(_full_sets, "node long, shingles array<long>"))
     links = stored(linked_sets(full))
     release(full, chosen)

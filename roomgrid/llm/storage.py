@@ -47,6 +47,15 @@ def release(*tables: DataFrame) -> None:
         folder.getFileSystem(session._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished tables now.
+
+    Its cleaner only learns that they are unused when the driver collects
+    garbage, which a large heap puts off while the executors' disks fill.
+    """
+    spark._jvm.System.gc()
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores added until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}
