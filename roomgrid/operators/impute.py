@@ -12,6 +12,10 @@
   aggregate; the chosen round's maps are applied as column expressions.
   No series has to fit in one worker and the number of passes over the grid
   does not grow with the rounds.
+
+``fit_fills`` keeps what a filler learned as a table, one row per entity, and
+``apply_fills`` fills other rows with it: validation rows by what the training
+rows taught, or only the rows that a later join kept.
 """
 
 from __future__ import annotations
@@ -28,28 +32,31 @@ from roomgrid.operators.coverage import with_scalars
 from roomgrid.session import cut_lineage
 
 
-def fill_mean(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
-              flag: str | None = "imputed") -> DataFrame:
-    """Replace NULLs by the per-key mean of the non-null values; observed values stay."""
-    means = df.groupBy(*keys).agg(*[F.avg(c).alias(f"_mean_{c}") for c in cols])
-    out = df.join(means, list(keys), "left") if keys else with_scalars(df, means)
+def _fit_values(df: DataFrame, keys: Sequence[str], cols: Sequence[str], how: str) -> DataFrame:
+    """One value per key and column: the mean, or the most frequent value (the smallest on ties)."""
+    value = F.avg if how == "mean" else lambda c: F.mode(c, deterministic=True)
+    return df.groupBy(*keys).agg(*[value(c).alias(f"_fill_{c}") for c in cols])
+
+
+def _apply_values(df: DataFrame, values: DataFrame, keys: Sequence[str], cols: Sequence[str], flag: str | None) -> DataFrame:
+    out = df.join(values, list(keys), "left") if keys else with_scalars(df, values)
     if flag:
         out = out.withColumn(flag, F.exists(F.array(*[F.col(c).isNull() for c in cols]), lambda x: x))
     for c in cols:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_mean_{c}"))).drop(f"_mean_{c}")
+        out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_fill_{c}"))).drop(f"_fill_{c}")
     return out
 
 
+def fill_mean(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
+              flag: str | None = "imputed") -> DataFrame:
+    """Replace NULLs by the per-key mean of the non-null values; observed values stay."""
+    return _apply_values(df, _fit_values(df, keys, cols, "mean"), keys, cols, flag)
+
+
 def fill_mode(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
               flag: str | None = "imputed") -> DataFrame:
     """Replace NULLs by the per-key most frequent value, the smallest on ties."""
-    modes = df.groupBy(*keys).agg(*[F.mode(c, deterministic=True).alias(f"_mode_{c}") for c in cols])
-    out = df.join(modes, list(keys), "left") if keys else with_scalars(df, modes)
-    if flag:
-        out = out.withColumn(flag, F.exists(F.array(*[F.col(c).isNull() for c in cols]), lambda x: x))
-    for c in cols:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_mode_{c}"))).drop(f"_mode_{c}")
-    return out
+    return _apply_values(df, _fit_values(df, keys, cols, "mode"), keys, cols, flag)
 
 
 # ------------------------------------------------------------ Bayesian ridge on moments
@@ -92,37 +99,45 @@ def bayesian_ridge_from_moments(n: float, mean_x: np.ndarray, mean_y: float, gra
     return coef, float(mean_y - mean_x @ coef)
 
 
-def chained_rounds(patterns: np.ndarray, counts: np.ndarray, sums: np.ndarray, cross: np.ndarray,
-                   max_rounds: int = 10) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+def _mean_maps(missing: np.ndarray, mean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per gap pattern, the affine maps ``A`` (k x k) and ``c`` (k) that keep observed columns and set others to the mean."""
+    return np.stack([np.diag(~m).astype(float) for m in missing]), np.where(missing, mean, 0.0)
+
+
+def _refit(a: np.ndarray, c: np.ndarray, missing: np.ndarray, column: int, step: np.ndarray) -> None:
+    """Let the patterns that lack ``column`` predict it from the others by ``step``: an intercept, then a weight per column."""
+    rows = missing[:, column]
+    a[rows, column], c[rows, column] = step[1:] @ a[rows], step[0] + c[rows] @ step[1:]
+
+
+def _missing(patterns: np.ndarray, k: int) -> np.ndarray:
+    return ((patterns[:, None] >> np.arange(k)[None, :]) & 1).astype(bool)
+
+
+def chained_rounds(patterns: np.ndarray, counts: np.ndarray, sums: np.ndarray, cross: np.ndarray, max_rounds: int = 10,
+                   without_gaps: bool = False) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
     """Run the chained-equation rounds on per-pattern moments of one entity.
 
     ``patterns[p]`` is the missing-column bitmask, ``counts[p]`` its row count,
     ``sums[p]`` the column sums and ``cross[p]`` the cross-product sums of the
     rows with missing entries set to 0. Returns per round (round 0 is the mean
-    fill) the affine maps ``A[r][p]`` (k x k) and ``c[r][p]`` (k), and the mask
-    of columns with at least one observed value.
+    fill) the affine maps ``A[r][p]`` (k x k) and ``c[r][p]`` (k), the columns'
+    means (NaN without an observed value), the order in which columns are
+    visited, and each round's regressions ``steps[r, column]``. Rows without any
+    gap need no regressions; ``without_gaps`` fits them all the same.
     """
-    n_pat, k = sums.shape
-    missing = ((patterns[:, None] >> np.arange(k)[None, :]) & 1).astype(bool)
+    k = sums.shape[1]
+    missing = _missing(patterns, k)
     observed_n = (counts[:, None] * ~missing).sum(axis=0)
     valid = observed_n > 0
-    col_sum = (sums * ~missing).sum(axis=0)
-    mean = np.where(valid, col_sum / np.where(valid, observed_n, 1), 0.0)
-    a = np.zeros((n_pat, k, k))
-    c = np.zeros((n_pat, k))
-    for p in range(n_pat):
-        for j in range(k):
-            if missing[p, j]:
-                c[p, j] = mean[j]
-            else:
-                a[p, j, j] = 1.0
-    rounds_a, rounds_c = [a.copy()], [c.copy()]
+    mean = np.where(valid, (sums * ~missing).sum(axis=0) / np.where(valid, observed_n, 1), 0.0)
+    a, c = _mean_maps(missing, mean)
+    rounds_a, rounds_c, steps = [a.copy()], [c.copy()], []
     cols = np.flatnonzero(valid)
-    if len(cols) <= 1 or not (missing[:, cols] & (counts[:, None] > 0)).any():
-        return rounds_a, rounds_c, valid
-    miss_frac = (counts[:, None] * missing).sum(axis=0)[cols]
-    order = cols[np.argsort(miss_frac, kind="mergesort")]
-    for _ in range(max_rounds):
+    order = cols[np.argsort((counts[:, None] * missing).sum(axis=0)[cols], kind="mergesort")]
+    needed = len(cols) > 1 and (without_gaps or (missing[:, cols] & (counts[:, None] > 0)).any())
+    for _ in range(max_rounds if needed else 0):
+        steps.append(np.zeros((k, k + 1)))
         for f in order:
             others = np.array([j for j in cols if j != f])
             train = ~missing[:, f] & (counts > 0)
@@ -136,19 +151,16 @@ def chained_rounds(patterns: np.ndarray, counts: np.ndarray, sums: np.ndarray, c
                 sq += ap @ cross[p] @ ap.T + np.outer(s, cp) + np.outer(cp, s) + counts[p] * np.outer(cp, cp)
             mu = tot / n
             cov = sq - n * np.outer(mu, mu)
-            gram = cov[np.ix_(others, others)]
-            xty = cov[others, f]
-            yty = float(cov[f, f])
-            coef, intercept = bayesian_ridge_from_moments(n, mu[others], mu[f], gram, xty, yty)
-            for p in np.flatnonzero(missing[:, f]):
-                a[p, f, :] = coef @ a[p, others, :]
-                c[p, f] = intercept + coef @ c[p, others]
+            coef, intercept = bayesian_ridge_from_moments(n, mu[others], mu[f], cov[np.ix_(others, others)], cov[others, f],
+                                                          float(cov[f, f]))
+            steps[-1][f, 0], steps[-1][f, others + 1] = intercept, coef
+            _refit(a, c, missing, f, steps[-1][f])
         rounds_a.append(a.copy())
         rounds_c.append(c.copy())
-    return rounds_a, rounds_c, valid
+    return rounds_a, rounds_c, np.where(valid, mean, np.nan), order, np.array(steps).reshape(-1, k, k + 1)
 
 
-def _solver(keys: Sequence[str], k: int, max_rounds: int):
+def _solver(keys: Sequence[str], k: int, max_rounds: int, keep: bool):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_pat").reset_index(drop=True)
         patterns = pdf["_pat"].to_numpy(dtype=np.int64)
@@ -160,7 +172,7 @@ def _solver(keys: Sequence[str], k: int, max_rounds: int):
                 v = pdf[f"_x{i}_{j}"].to_numpy(dtype=np.float64)
                 cross[:, i, j] = v
                 cross[:, j, i] = v
-        ra, rc, valid = chained_rounds(patterns, counts, sums, cross, max_rounds)
+        ra, rc, mean, order, steps = chained_rounds(patterns, counts, sums, cross, max_rounds, without_gaps=keep)
         maxabs = float(np.nanmax(pdf["_maxabs"].to_numpy(dtype=np.float64))) if len(pdf) else 0.0
         out = {key: [pdf[key].iloc[0]] * len(pdf) for key in keys}
         out["_pat"] = patterns
@@ -175,32 +187,41 @@ def _solver(keys: Sequence[str], k: int, max_rounds: int):
                 flat[(r - 1) * k * (k + 1):r * k * (k + 1)] = block.ravel()
             deltas.append(flat.tolist())
         out["_D"] = deltas
-        out["_valid"] = [valid.tolist()] * len(pdf)
+        out["_valid"] = [(~np.isnan(mean)).tolist()] * len(pdf)
         out["_rounds"] = [len(ra) - 1] * len(pdf)
         out["_tol"] = [maxabs] * len(pdf)
+        if keep:  # once per entity
+            rest = [None] * (len(pdf) - 1)
+            out["means"] = [[None if np.isnan(m) else m for m in mean.tolist()], *rest]
+            out["visited"] = [order.tolist(), *rest]
+            out["steps"] = [[s.ravel().tolist() for s in steps], *rest]
         return pd.DataFrame(out)
     return run
 
 
-def impute_chained(df: DataFrame, keys: Sequence[str], cols: Sequence[str], max_rounds: int = 10,
-                   tol: float = 1e-3, flag: str | None = "imputed",
-                   materialize: bool = True) -> DataFrame:
-    """Chained-regression imputation of ``cols`` per key; observed values never change.
+def _patterned(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``df`` with ``_pat``, the bitmask of the columns that a row lacks."""
+    return df.withColumn("_pat", sum((F.when(F.col(c).isNull(), F.lit(1 << j)).otherwise(F.lit(0)) for j, c in enumerate(cols)),
+                                     F.lit(0)).cast("long"))
 
-    Columns with no observed value for a key stay NULL. With one usable
-    column the result is the mean fill. Set ``materialize`` to checkpoint the
-    input grid first (to the shared checkpoint folder, when configured), since
-    it is read three times.
-    """
+
+def _filled(df: DataFrame, maps: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Fill the gaps of patterned rows by their pattern's map; without one, or without a usable column, they stay."""
+    k, out = len(cols), df.join(maps, [*keys, "_pat"], "left")
+    for j, c in enumerate(cols):
+        est = F.element_at("_c", j + 1)
+        for i, other in enumerate(cols):
+            est = est + F.element_at("_a", j * k + i + 1) * F.coalesce(F.col(other), F.lit(0.0))
+        out = out.withColumn(f"_v{j}", F.when(F.col(c).isNull(), F.when(F.element_at("_valid", j + 1), est)).otherwise(F.col(c)))
+    for j, c in enumerate(cols):
+        out = out.withColumn(c, F.col(f"_v{j}")).drop(f"_v{j}")
+    return out.drop("_valid", "_a", "_c")
+
+
+def _chained(rows: DataFrame, keys: list[str], cols: Sequence[str], max_rounds: int, tol: float, materialize: bool,
+             keep: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Solve all rounds for patterned rows: the maps per (key, pattern), and per key the round at which to stop."""
     k = len(cols)
-    keys = list(keys)
-    if k == 1:
-        # With one column the chained equations stop after the initial mean fill.
-        return fill_mean(df, keys, cols, flag)
-    src = cut_lineage(df) if materialize else df
-    pat = sum((F.when(F.col(c).isNull(), F.lit(1 << j)).otherwise(F.lit(0)) for j, c in enumerate(cols)),
-              F.lit(0)).cast("long")
-    rows = src.withColumn("_pat", pat)
     xs = [F.coalesce(F.col(c), F.lit(0.0)) for c in cols]
     aggs = [F.count(F.lit(1)).cast("double").alias("_n")]
     aggs += [F.sum(xs[j]).alias(f"_s{j}") for j in range(k)]
@@ -220,8 +241,12 @@ def impute_chained(df: DataFrame, keys: Sequence[str], cols: Sequence[str], max_
         T.StructField("_valid", T.ArrayType(T.BooleanType())),
         T.StructField("_rounds", T.IntegerType()),
         T.StructField("_tol", T.DoubleType()),
-    ])
-    maps = moments.groupBy(*gkeys).applyInPandas(_solver(gkeys, k, max_rounds), schema)
+    ] + ([
+        T.StructField("means", T.ArrayType(T.DoubleType())),
+        T.StructField("visited", T.ArrayType(T.IntegerType())),
+        T.StructField("steps", T.ArrayType(T.ArrayType(T.DoubleType()))),
+    ] if keep else []))
+    maps = moments.groupBy(*gkeys).applyInPandas(_solver(gkeys, k, max_rounds, keep), schema)
     if not keys:
         maps = maps.drop("_all")
     maps = cut_lineage(maps) if materialize else maps
@@ -251,23 +276,89 @@ def impute_chained(df: DataFrame, keys: Sequence[str], cols: Sequence[str], max_
     stop = F.lit(None).cast("int")
     for r in range(max_rounds, 0, -1):
         stop = F.when((F.lit(r) <= F.col("_rounds")) & (F.col(f"_d{r}") < F.col("_tolabs") * tol), F.lit(r)).otherwise(stop)
-    chosen = per_round.select(*keys, F.coalesce(stop, F.col("_rounds")).alias("_stop"))
+    return maps, per_round.select(*keys, F.coalesce(stop, F.col("_rounds")).alias("_stop"))
+
+
+def impute_chained(df: DataFrame, keys: Sequence[str], cols: Sequence[str], max_rounds: int = 10,
+                   tol: float = 1e-3, flag: str | None = "imputed",
+                   materialize: bool = True) -> DataFrame:
+    """Chained-regression imputation of ``cols`` per key; observed values never change.
+
+    Columns with no observed value for a key stay NULL. With one usable
+    column the result is the mean fill. Set ``materialize`` to checkpoint the
+    input grid first (to the shared checkpoint folder, when configured), since
+    it is read three times; an empty grid then ends the work.
+    """
+    keys = list(keys)
+    if len(cols) == 1:
+        # With one column the chained equations stop after the initial mean fill.
+        return fill_mean(df, keys, cols, flag)
+    src = cut_lineage(df) if materialize else df
+    if materialize and src.isEmpty():
+        return src.withColumn(flag, F.lit(False)) if flag else src
+    rows = _patterned(src, cols)
+    maps, chosen = _chained(rows, keys, cols, max_rounds, tol, materialize)
     final_maps = (maps.join(chosen, keys, "inner") if keys else with_scalars(maps, chosen))
     final_maps = final_maps.select(*keys, "_pat", "_valid",
                                    F.element_at("_A", F.col("_stop") + 1).alias("_a"),
                                    F.element_at("_C", F.col("_stop") + 1).alias("_c"))
-    complete = rows.where(F.col("_pat") == 0)
-    out = rows.where(F.col("_pat") > 0).join(final_maps, [*keys, "_pat"], "left")
+    complete, out = rows.where(F.col("_pat") == 0), _filled(rows.where(F.col("_pat") > 0), final_maps, keys, cols)
     if flag:
-        out = out.withColumn(flag, F.col("_pat") > 0)
-        complete = complete.withColumn(flag, F.lit(False))
-    for j, c in enumerate(cols):
-        est = F.element_at("_c", j + 1)
-        for i in range(k):
-            est = est + F.element_at("_a", j * k + i + 1) * xs[i]
-        filled = F.when(F.element_at("_valid", j + 1), est)
-        out = out.withColumn(f"_v{j}", F.when(F.col(c).isNull(), filled).otherwise(F.col(c)))
-    for j, c in enumerate(cols):
-        out = out.withColumn(c, F.col(f"_v{j}")).drop(f"_v{j}")
-    out = out.drop("_valid", "_a", "_c")
+        out, complete = out.withColumn(flag, F.lit(True)), complete.withColumn(flag, F.lit(False))
     return out.unionByName(complete).drop("_pat")
+
+
+# ------------------------------------------------------------ fills kept for other rows
+
+def fit_fills(df: DataFrame, keys: Sequence[str], cols: Sequence[str], how: str, max_rounds: int = 10,
+              tol: float = 1e-3) -> DataFrame:
+    """What the filler ``how`` (mean, mode or chained) learns from ``df``: a table with one row per key, for ``apply_fills``.
+
+    ``df`` is read several times, so pass a stored table. The regressions of
+    ``chained`` are fitted for every column, also for those without gaps here.
+    """
+    keys = list(keys)
+    if how in ("mean", "mode") or how == "chained" and len(cols) == 1:
+        return _fit_values(df, keys, cols, "mode" if how == "mode" else "mean")
+    if how != "chained":
+        raise ValueError(f"unknown gap filler {how}")
+    maps, chosen = _chained(_patterned(df, cols), keys, cols, max_rounds, tol, materialize=True, keep=True)
+    once = maps.where(F.col("means").isNotNull())
+    return (once.join(chosen, keys) if keys else with_scalars(once, chosen)).select(
+        *keys, "means", "visited", F.slice("steps", F.lit(1), F.col("_stop")).alias("steps"))
+
+
+def _replayed(keys: Sequence[str], k: int):
+    """Patterns of one key and its fit -> each pattern's map after the fitted rounds."""
+    def run(found: pd.DataFrame, fit: pd.DataFrame) -> pd.DataFrame:
+        if found.empty or fit.empty:
+            return found.iloc[:0].assign(_valid=None, _a=None, _c=None)
+        mean, missing = np.array(fit["means"].iloc[0], float), _missing(found["_pat"].to_numpy(np.int64), k)
+        a, c = _mean_maps(missing, np.nan_to_num(mean))
+        for steps in fit["steps"].iloc[0]:
+            for column in fit["visited"].iloc[0]:
+                _refit(a, c, missing, column, np.asarray(steps, float).reshape(k, k + 1)[column])
+        return found.assign(_valid=[(~np.isnan(mean)).tolist()] * len(found), _a=a.reshape(len(found), -1).tolist(), _c=c.tolist())
+    return run
+
+
+def apply_fills(df: DataFrame, fits: DataFrame, keys: Sequence[str], cols: Sequence[str], how: str,
+                flag: str | None = "imputed") -> DataFrame:
+    """Fill the gaps of ``df`` by what ``fit_fills`` learned for the same ``keys``, ``cols`` and ``how``.
+
+    Any combination of missing columns can be filled, whether or not the fitted
+    rows had it. Gaps of keys and columns that had no observed value there stay.
+    """
+    keys = list(keys)
+    if how != "chained" or len(cols) == 1:
+        return _apply_values(df, fits, keys, cols, flag)
+    rows = _patterned(df, cols)
+    found, by = rows.where(F.col("_pat") > 0).select(*keys, "_pat").distinct(), keys or ["_all"]
+    if not keys:
+        found, fits = found.withColumn("_all", F.lit(1)), fits.withColumn("_all", F.lit(1))
+    schema = T.StructType([found.schema[name] for name in (*by, "_pat")] + [
+        T.StructField("_valid", T.ArrayType(T.BooleanType())), T.StructField("_a", T.ArrayType(T.DoubleType())),
+        T.StructField("_c", T.ArrayType(T.DoubleType()))])
+    maps = found.groupBy(*by).cogroup(fits.groupBy(*by)).applyInPandas(_replayed(by, len(cols)), schema)
+    out = _filled(rows, maps if keys else maps.drop("_all"), keys, cols)
+    return (out.withColumn(flag, F.col("_pat") > 0) if flag else out).drop("_pat")

@@ -12,11 +12,11 @@ from roomgrid.operators import coverage, resample
 from roomgrid.operators.align import align_optional as optional_join
 from roomgrid.operators.align import align_sources as inner_align
 from roomgrid.operators.align import source_flags
-from roomgrid.operators.impute import impute_chained
+from roomgrid.operators.impute import apply_fills, fit_fills, impute_chained
 from roomgrid.operators.split import label_periods
 from roomgrid.plans.cleaning import FEATURES, clean_source, clean_weather_series, trimmed_rows, weather_grid
 from roomgrid.plans.common import device_rooms, room_readings, window_rooms
-from roomgrid.session import output_dir
+from roomgrid.session import cut_lineage, output_dir
 from roomgrid.sources.sink import read_partitioned, write_partitioned
 from roomgrid.sources.tables import SOURCES, read_table, rooms, scan_readings
 
@@ -103,32 +103,53 @@ def align_sources(spark: SparkSession, root: str) -> DataFrame:
                       "personentellers_aantal_personen", "ramen_raamopen")
 
 
-def _aligned(spark: SparkSession, root: str, fill: str | None, only: Sequence[str] | None = None,
-             campaign: bool = False) -> DataFrame:
-    """The cleaned sources joined on (room, ts); ventilation only for rooms that have it."""
-    weather = clean_weather_series(spark, root, fill="chained" if fill else None, campaign=campaign).drop("imputed")
-    per_source = {s: clean_source(spark, root, s, "default" if fill else None, only, campaign).drop("imputed")
-                  for s in ROOM_SOURCES}
-    core = inner_align([per_source["radiatoren"], per_source["klimaat"], per_source["personentellers"],
-                        per_source["ramen"]], KEYS, shared=[weather])
-    return optional_join(core, per_source["ventilatie"], KEYS).select("room", "ts", *FEATURE_COLUMNS)
+def _aligned(spark: SparkSession, root: str, fill: bool, only: Sequence[str] | None = None,
+             campaign: bool = False, fit_on: Sequence[str] | None = None) -> DataFrame:
+    """The sources' grids joined on (room, ts); ventilation only for rooms that have it.
+
+    The join comes first and the fills after it: they are fitted on the whole
+    grids (or on the periods ``fit_on``) of the rooms that are left, but only
+    buckets that every source covers are filled.
+    """
+    grids = {"weather_wsc11": clean_weather_series(spark, root, fill=None, campaign=campaign)}
+    grids |= {s: clean_source(spark, root, s, None, only, campaign) for s in ROOM_SOURCES}
+    grids = {s: cut_lineage(g.drop("imputed")) if fill else g.drop("imputed") for s, g in grids.items()}
+    core = inner_align([grids[s] for s in ("radiatoren", "klimaat", "personentellers", "ramen")], KEYS,
+                       shared=[grids["weather_wsc11"]])
+    table = optional_join(core, grids["ventilatie"], KEYS).select("room", "ts", *FEATURE_COLUMNS)
+    if not fill:
+        return table
+    table = cut_lineage(table)
+    if table.isEmpty():
+        return table
+    left = table.select("room").distinct()
+    for source, grid in grids.items():
+        measures, _, how = FEATURES[source]
+        keys, cols = [] if source == "weather_wsc11" else KEYS, [f"{source}_{m}" for m in measures]
+        taught = grid.join(left, KEYS, "left_semi") if keys else grid
+        if fit_on is not None:
+            taught = label_periods(taught).where(F.col("split").isin(*fit_on)).drop("split")
+        table = apply_fills(table, fit_fills(taught, keys, cols, how), keys, cols, how, flag=None)
+    return table
 
 
 def feature_table(spark: SparkSession, root: str, only: Sequence[str] | None = None,
-                  campaign: bool = False) -> DataFrame:
+                  campaign: bool = False, fit_on: Sequence[str] | None = None) -> DataFrame:
     """Each room's gap-free 10-minute feature table cut into train, valid1 and valid2.
 
     Imputation is fitted per source over the whole history before the split.
+    To keep validation data out of it, name the periods to learn from in
+    ``fit_on``, such as ``["train"]``; what a room never observed there stays NULL.
     ``only`` names the rooms wanted (all by default), and the common windows
     span just these; ``campaign`` adds the measuring campaign's readings.
     """
-    return label_periods(_aligned(spark, root, "default", only, campaign)).select("room", "split", "ts", *FEATURE_COLUMNS)
+    return label_periods(_aligned(spark, root, True, only, campaign, fit_on)).select("room", "split", "ts", *FEATURE_COLUMNS)
 
 
 def feature_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write each room's aligned feature table over its whole history, partitioned by room."""
     path = output_dir(spark, "feature_history", root, target)
-    table = _aligned(spark, root, "default")
+    table = _aligned(spark, root, True)
     write_partitioned(table, path, ["room"], order=["ts"])
     return read_partitioned(spark, path, table.schema).select("room", "ts", *FEATURE_COLUMNS)
 
@@ -139,7 +160,7 @@ def impute_after_alignment(spark: SparkSession, root: str) -> DataFrame:
     Every column then predicts the others, across sources; a column a room
     never observed (ventilation in a room without a unit) stays NULL.
     """
-    aligned = _aligned(spark, root, None)
+    aligned = _aligned(spark, root, False)
     return impute_chained(aligned, KEYS, list(FEATURE_COLUMNS)).select("room", "ts", *FEATURE_COLUMNS, "imputed")
 
 
