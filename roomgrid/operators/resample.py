@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomgrid.functions.timecols import add_minutes, bucket_start
+from roomgrid.session import spread
 
 REDUCERS = {
     "mean": F.avg,
@@ -36,7 +37,7 @@ def with_bucket(df: DataFrame, ts: str = "ts", minutes: int = 10, out: str = "bu
 
 def colocate(df: DataFrame, keys: Sequence[str], bucket: str = "bucket") -> DataFrame:
     """Hash-partition readings once on ``(keys, bucket)``; later aggregates reuse it."""
-    return df.repartition(*keys, bucket)
+    return spread(df, *keys, bucket)
 
 
 def drop_copies(df: DataFrame, keys: Sequence[str], cols: Sequence[str], ts: str = "ts",
