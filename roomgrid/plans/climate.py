@@ -29,7 +29,7 @@ def _climate(spark: SparkSession, root: str, measures=CLIMATE) -> DataFrame:
 
 
 def _fused(spark: SparkSession, root: str) -> DataFrame:
-    readings = _climate(spark, root).repartition("room", "ts")
+    readings = resample.colocate(_climate(spark, root), KEYS, "ts")
     return resample.fuse(readings, KEYS, resample.mean_of(CLIMATE))
 
 

@@ -18,6 +18,7 @@ def test_larger_files_give_more_parts(spark, tmp_path, monkeypatch):
 @pytest.mark.parametrize("job", [
     devices.device_report,
     features.align_sources,
+    climate.aligned_start,
 ])
 def test_jobs_set_the_size_of_their_parts(spark, monkeypatch, job):
     monkeypatch.setattr(cleaning, "cut_lineage", lambda df: df)  # keeps the whole plan in sight
