@@ -21,6 +21,7 @@ def test_larger_files_give_more_parts(spark, tmp_path, monkeypatch):
     climate.aligned_start,
     lambda spark, root: cleaning.clean_source(spark, root, "klimaat", None),
     climate.fuse_mean,
+    planning.day_ahead_table,
 ])
 def test_jobs_set_the_size_of_their_parts(spark, monkeypatch, job):
     monkeypatch.setattr(cleaning, "cut_lineage", lambda df: df)  # keeps the whole plan in sight
