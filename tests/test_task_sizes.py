@@ -22,6 +22,7 @@ def test_larger_files_give_more_parts(spark, tmp_path, monkeypatch):
     lambda spark, root: cleaning.clean_source(spark, root, "klimaat", None),
     climate.fuse_mean,
     planning.day_ahead_table,
+    climate.downsample_mean,
 ])
 def test_jobs_set_the_size_of_their_parts(spark, monkeypatch, job):
     monkeypatch.setattr(cleaning, "cut_lineage", lambda df: df)  # keeps the whole plan in sight
