@@ -1,6 +1,7 @@
 """Rows are grouped in parts that do not grow with the files behind them."""
 import pytest
 from conftest import data_root
+from pyspark.sql import functions as F
 
 from roomgrid import session
 from roomgrid.plans import cleaning, climate, devices, features, planning
@@ -15,6 +16,12 @@ def test_larger_files_give_more_parts(spark, tmp_path, monkeypatch):
     assert session.spread(rows, "id").distinct().count() == 20_000
 
 
+def test_a_few_files_already_give_more_parts_than_cores(spark, tmp_path):
+    spark.range(4_000_000, numPartitions=4).select(F.rand(1).alias("x")).write.parquet(f"{tmp_path}/rows")  # 32 MB
+    parts = session.spread(spark.read.parquet(f"{tmp_path}/rows"), "x").rdd.getNumPartitions()
+    assert parts > 2 * spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize("job", [
     devices.device_report,
     features.align_sources,
