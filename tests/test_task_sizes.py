@@ -22,6 +22,15 @@ def test_a_few_files_already_give_more_parts_than_cores(spark, tmp_path):
     assert parts > 2 * spark.sparkContext.defaultParallelism
 
 
+def test_large_files_are_read_in_pieces(spark, tmp_path):
+    spark.range(5_000_000, numPartitions=1).select(F.rand(1).alias("x")).write.parquet(f"{tmp_path}/rows")  # 40 MB
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")  # otherwise more cores give more pieces
+    try:
+        assert spark.read.parquet(f"{tmp_path}/rows").rdd.getNumPartitions() == 2
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 @pytest.mark.parametrize("job", [
     devices.device_report,
     features.align_sources,
